@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from geotrends import session
 from geotrends.operators import lookups
 from geotrends.sources.tables import read_table
 
-SQL_FOLDER = Path(__file__).with_name("sql")
-
 # Derived tables at most this many rows long are broadcast to the large side.
 BROADCAST_ROWS = 200_000
 
@@ -39,11 +35,6 @@ class Tables:
         return lookups.term_list(read_table(self.spark, self.folder, "watch_terms"), set_name, lowercase)
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB statement that states what job ``name`` returns, used as a test oracle."""
-    return (SQL_FOLDER / f"{name}.sql").read_text()
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet (replacing ``path``) and return the table read back.
 
