@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from geotrends.operators.ingest import with_full_text, with_location
 
-# Row-level rules: name and the condition under which a row breaks it.
-ROW_RULES = [
-    ("created_at_null", F.col("created_at").isNull()),
-    ("lang_null", F.col("lang").isNull()),
-    ("lang_not_lower", F.col("lang") != F.lower("lang")),
-    ("text_null", F.col("text").isNull()),
-    ("text_over_140", F.length("text") > 140),
-    ("truncated_without_extended", F.col("truncated") & F.col("extended_tweet.full_text").isNull()),
-    ("no_location", F.col("lon").isNull() | F.col("lat").isNull()),
-    ("outside_usa", F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.col("in_usa")),
-    ("user_name_null", F.col("user").isNull() | F.col("user.name").isNull()),
-]
+
+def row_rules() -> list[tuple[str, F.Column]]:
+    """Row-level rules: name and the condition under which a row breaks it."""
+    return [
+        ("created_at_null", F.col("created_at").isNull()),
+        ("lang_null", F.col("lang").isNull()),
+        ("lang_not_lower", F.col("lang") != F.lower("lang")),
+        ("text_null", F.col("text").isNull()),
+        ("text_over_140", F.length("text") > 140),
+        ("truncated_without_extended", F.col("truncated") & F.col("extended_tweet.full_text").isNull()),
+        ("no_location", F.col("lon").isNull() | F.col("lat").isNull()),
+        ("outside_usa", F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.col("in_usa")),
+        ("user_name_null", F.col("user").isNull() | F.col("user.name").isNull()),
+    ]
+
+
+ROW_RULE_NAMES = ["created_at_null", "lang_null", "lang_not_lower", "text_null", "text_over_140",
+                  "truncated_without_extended", "no_location", "outside_usa", "user_name_null"]
 # The table-level rule: rows beyond the first of each id.
 REDELIVERED = "redelivered"
-RULE_NAMES = [name for name, _ in ROW_RULES] + [REDELIVERED]
+RULE_NAMES = ROW_RULE_NAMES + [REDELIVERED]
 
 
 def broken_rules(statuses: DataFrame) -> DataFrame:
     """Each row with ``broken_rules``, the names of the row-level rules it breaks."""
     df = with_location(statuses)
     names = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                      for name, cond in ROW_RULES]))
+                                      for name, cond in row_rules()]))
     return df.withColumn("broken_rules", names)
 
 
@@ -36,7 +42,7 @@ def rule_report(statuses: DataFrame) -> DataFrame:
     """One row per rule: failing rows and their share of all rows (one pass)."""
     df = broken_rules(statuses)
     aggs = [F.count(F.when(F.array_contains("broken_rules", name), F.lit(1))).alias(name)
-            for name, _ in ROW_RULES]
+            for name in ROW_RULE_NAMES]
     totals = df.agg(F.count(F.lit(1)).alias("total"), F.count_distinct("id").alias("distinct_ids"), *aggs)
     totals = totals.withColumn(REDELIVERED, F.col("total") - F.col("distinct_ids"))
     pairs = ", ".join(f"'{name}', `{name}`" for name in RULE_NAMES)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from geotrends.functions import geo, text
 from geotrends.operators.ingest import language_is, not_retweeted, with_full_text, with_location
 
-_LOCATED = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+def _located() -> F.Column:
+    return F.col("lon").isNotNull() & F.col("lat").isNotNull()
 
 
 def _count_true(c) -> F.Column:
@@ -44,7 +45,7 @@ def language_counts(statuses: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("distinct_ids"),
         _count_true(F.col("retweeted")).alias("retweeted"),
         _count_true(F.col("truncated")).alias("truncated"),
-        _count_true(_LOCATED).alias("located"),
+        _count_true(_located()).alias("located"),
     )
 
 
@@ -60,7 +61,7 @@ def daily_activity(statuses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("distinct_ids"),
         F.count_distinct("user.id").alias("distinct_users"),
-        F.count_distinct(F.when(_LOCATED, F.col("id"))).alias("located"),
+        F.count_distinct(F.when(_located(), F.col("id"))).alias("located"),
         F.count_distinct(F.when(accepted_flag(), F.col("id"))).alias("accepted"),
     )
 
@@ -85,7 +86,7 @@ def box_counts(statuses: DataFrame, boxes: list[tuple[int, str, geo.Box]], box_t
 
 def grid_density(statuses: DataFrame) -> DataFrame:
     """Located rows per one-degree cell ``(floor(lon), floor(lat))``."""
-    df = with_location(statuses).where(_LOCATED)
+    df = with_location(statuses).where(_located())
     return (df.groupBy(F.floor("lon").cast("int").alias("cell_lon"), F.floor("lat").cast("int").alias("cell_lat"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"),
                  F.count_distinct("user.id").alias("distinct_users")))

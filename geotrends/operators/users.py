@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from geotrends.operators.ingest import with_location
 
-_LOCATED = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+def _located() -> F.Column:
+    return F.col("lon").isNotNull() & F.col("lat").isNotNull()
 
 
 def user_activity(statuses: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def user_activity(statuses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("statuses"),
                  F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
                  F.array_sort(F.collect_set("lang")).alias("langs"),
-                 F.count(F.when(_LOCATED, F.lit(1))).alias("_located"))
+                 F.count(F.when(_located(), F.lit(1))).alias("_located"))
             .select("user_id", "rows", "statuses", "first_seen", "last_seen", "langs",
                     (F.col("_located") / F.col("rows")).alias("located_share")))
 

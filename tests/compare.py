@@ -11,7 +11,7 @@ import duckdb
 from geotrends.sources.schemas import TABLES
 
 
-def _norm(v):
+def _norm(v, digits: int | None = None):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -20,19 +20,29 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return float(f"{f:.9g}")
+        return float(f"{f:.{digits}g}") if digits else f
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple((k, _norm(x, digits)) for k, x in v.items())
     return v
 
 
 def normalize(rows) -> list:
+    """Rows as tuples of plain values, sorted by a coarse form so that rows differing
+    only in the last bits of a float sort alike."""
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(tuple(_norm(x, 6) for x in r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duckdb_rows(folder: str, sql: str):
@@ -45,7 +55,7 @@ def duckdb_rows(folder: str, sql: str):
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     a, b = normalize(spark_rows), normalize(duck_rows)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return ""
     sa, sb = set(a), set(b)
     only_spark = [r for r in a if r not in sb][:limit]

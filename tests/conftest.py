@@ -46,3 +46,8 @@ def sf0001():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="geotrends-case-")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return data_folder("odd")
