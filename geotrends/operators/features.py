@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.functions import geo, text
+from geotrends.operators.layout import spread
 from geotrends.sources.schemas import POST_COLUMNS
 
 FEATURE_COLUMNS = POST_COLUMNS + ["hashtag_count", "keyword_count", "lon", "lat"]
@@ -33,8 +34,12 @@ def post_features(posts: DataFrame, keyword: str = "help") -> DataFrame:
 
 
 def archive_features(archive: DataFrame, keyword: str = "help") -> DataFrame:
-    """The feature table of an archive: one row per archived post element."""
-    return post_features(archive_elements(archive), keyword).select(*FEATURE_COLUMNS)
+    """The feature table of an archive: one row per archived post element.
+
+    Envelopes vary from one post to thousands, so posts are spread after flattening
+    when the archive arrives in fewer partitions than there are cores.
+    """
+    return post_features(spread(archive_elements(archive)), keyword).select(*FEATURE_COLUMNS)
 
 
 def keyword_hits(features: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geotrends.functions import text
 from geotrends.operators.ingest import with_full_text
+from geotrends.operators.layout import explode_items
 
 
 def with_tags(statuses: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def with_tags(statuses: DataFrame) -> DataFrame:
 def hourly_hashtag_counts(statuses: DataFrame) -> DataFrame:
     """Per creation hour (UTC) and hashtag: occurrences and distinct statuses."""
     df = with_tags(statuses).where(F.col("created_at").isNotNull())
-    return (df.select(F.date_trunc("hour", "created_at").alias("hour"), "id", F.explode("tags").alias("hashtag"))
+    tag, keep = explode_items(F.col("tags"), "hashtag")
+    return (df.select(F.date_trunc("hour", "created_at").alias("hour"), "id", tag).where(keep)
             .groupBy("hour", "hashtag")
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("statuses")))
 
@@ -49,7 +51,8 @@ def hashtag_cooccurrence(statuses: DataFrame) -> DataFrame:
 
 def mention_counts(statuses: DataFrame) -> DataFrame:
     """Per mentioned handle: occurrences and distinct statuses."""
-    df = with_full_text(statuses).select("id", F.explode(text.mentions(text.clean_text("full_text"))).alias("mention"))
+    mention, keep = explode_items(text.mentions(text.clean_text("full_text")), "mention")
+    df = with_full_text(statuses).select("id", mention).where(keep)
     return df.groupBy("mention").agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("statuses"))
 
 
@@ -59,7 +62,8 @@ def top_hashtags(statuses: DataFrame, k: int = 10) -> DataFrame:
     Counts are exact: a partial aggregate per task, one shuffle of the per-task
     totals, and a top-``k`` without a global sort. Exact counts meet any error bound.
     """
-    counts = (with_tags(statuses).select(F.explode("tags").alias("hashtag"))
+    tag, keep = explode_items(F.col("tags"), "hashtag")
+    counts = (with_tags(statuses).select(tag).where(keep)
               .groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_count")))
     top = counts.orderBy(F.desc("est_count"), F.asc("hashtag")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("est_count"), F.asc("hashtag")))
@@ -78,8 +82,8 @@ def ranked_within(df: DataFrame, group: str, order: list, k: int, rank_name: str
 
 def top_hashtags_by_cluster(candidates: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most used hashtags of each cluster of already clustered statuses."""
-    tags = text.hashtags(text.clean_text("full_text"))
-    counts = (candidates.select("cluster", F.explode(tags).alias("hashtag"))
+    tag, keep = explode_items(text.hashtags(text.clean_text("full_text")), "hashtag")
+    counts = (candidates.select("cluster", tag).where(keep)
               .groupBy("cluster", "hashtag").agg(F.count(F.lit(1)).alias("occurrences")))
     return ranked_within(counts, "cluster", [F.desc("occurrences"), F.asc("hashtag")], k).select(
         "cluster", "rank", "hashtag", "occurrences")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.functions import status_json, text
+from geotrends.operators.layout import explode_items
 from geotrends.sources.schemas import PARSED_STATUS
 
 PARSED_COLUMNS = [f.name for f in PARSED_STATUS.fields]
@@ -55,8 +56,8 @@ def line_text_tokens(lines: DataFrame) -> DataFrame:
     """``term`` rows: the tokens of the ``text`` of JSON lines, split at line breaks and
     single spaces, empty tokens and case kept. Lines without a string text are skipped."""
     txt = status_json.json_field("value", "text")
-    return (lines.select(txt.alias("text")).where(F.col("text").isNotNull())
-            .select(F.explode(text.line_tokens("text")).alias("term")))
+    term, keep = explode_items(text.line_tokens("text"), "term")
+    return lines.select(txt.alias("text")).where(F.col("text").isNotNull()).select(term).where(keep)
 
 
 def line_hashtags(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geotrends.functions import geo, text
 from geotrends.operators.ingest import language_is, not_retweeted, with_full_text, with_location
+from geotrends.operators.layout import explode_items
 
 def _located() -> F.Column:
     return F.col("lon").isNotNull() & F.col("lat").isNotNull()
@@ -75,7 +76,8 @@ def box_counts(statuses: DataFrame, boxes: list[tuple[int, str, geo.Box]], box_t
     """
     df = with_location(statuses)
     hits = F.array_compact(F.array(*[F.when(geo.in_box("lon", "lat", b), F.lit(bid)) for bid, _, b in boxes]))
-    counted = (df.select(F.explode(hits).alias("box_id"), "id", F.col("user.id").alias("user_id"))
+    box, keep = explode_items(hits, "box_id")
+    counted = (df.select(box, "id", F.col("user.id").alias("user_id")).where(keep)
                .groupBy("box_id")
                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"),
                     F.count_distinct("user_id").alias("distinct_users")))
@@ -127,6 +129,6 @@ def place_counts(statuses: DataFrame) -> DataFrame:
 def word_count(statuses: DataFrame) -> DataFrame:
     """Occurrences of each whitespace token of the full text; case and punctuation kept."""
     df = with_full_text(statuses)
-    return (df.select(F.explode(F.split("full_text", text.WS + "+")).alias("word"))
-            .where(F.col("word") != "")
+    word, keep = explode_items(F.split("full_text", text.WS + "+"), "word")
+    return (df.select(word).where(keep & (F.col("word") != ""))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geotrends.functions import text
 from geotrends.operators.hashtags import ranked_within
+from geotrends.operators.layout import explode_items
 
 
 def post_words(clustered: DataFrame, stop_words: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -21,7 +22,8 @@ def post_words(clustered: DataFrame, stop_words: list[str], keys: list[str] | No
     Words are filtered after the explode, where the test is generated code.
     """
     keys = keys or ["cluster"]
-    exploded = clustered.select(*keys, F.explode(F.split("tweet_text", " ")).alias("word"))
+    word, keep = explode_items(F.split("tweet_text", " "), "word")
+    exploded = clustered.select(*keys, word).where(keep)
     return exploded.where((F.col("word") != "") & text.not_stop_word("word", stop_words))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrends import session
 from geotrends.operators import lookups
+from geotrends.operators.layout import spread
 from geotrends.sources.tables import read_table
 
 # Derived tables at most this many rows long are broadcast to the large side.
@@ -23,7 +24,8 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        df = read_table(self.spark, self.folder, name)
+        return spread(df) if name in ("raw_statuses", "status_lines") else df
 
     def stop_words(self) -> list[str]:
         return lookups.stop_word_list(read_table(self.spark, self.folder, "stop_words"))

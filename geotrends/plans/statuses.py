@@ -9,6 +9,7 @@ from geotrends import session
 from geotrends.functions import geo
 from geotrends.operators import hashtags, ingest, lookups, quality, statuses, users
 from geotrends.operators.clustering import assign_clusters
+from geotrends.operators.layout import explode_items
 from geotrends.plans.common import Tables, write_parquet
 from geotrends.sources import sinks
 from geotrends.sources.tables import read_json_posts
@@ -174,7 +175,8 @@ def keyword_daily_trend(spark: SparkSession, folder: str, set_name: str = "relie
     terms = t.terms(set_name, lowercase=True)
     df = ingest.local_english(t.raw_statuses).where(F.col("created_at").isNotNull())
     matched = text.matching_terms(F.lower("full_text"), terms)
-    return (df.select(F.to_date("created_at").alias("day"), "id", F.explode(matched).alias("term"))
+    term, keep = explode_items(matched, "term")
+    return (df.select(F.to_date("created_at").alias("day"), "id", term).where(keep)
             .groupBy("day", "term").agg(F.count_distinct("id").alias("statuses")))
 
 
