@@ -379,3 +379,95 @@ ALL = {
     "infer_cluster_unlocated": INFER_CLUSTER_UNLOCATED,
     "trending_terms": TRENDING_TERMS,
 }
+
+
+def _typed(path: str, json_type: str, cast: str | None = None) -> str:
+    value = f"value->>'{path}'"
+    if cast:
+        value = f"TRY_CAST({value} AS {cast})"
+    # DuckDB names positive integers UBIGINT; a 64-bit signed value must still fit.
+    kinds = "('BIGINT', 'UBIGINT')" if json_type == "BIGINT" else f"('{json_type}')"
+    return f"CASE WHEN json_type(value, '{path}') IN {kinds} THEN {value} END"
+
+
+# Status lines parsed by the rules: an object with an integer id, typed fields or null.
+_PARSED = f"""
+ok AS (SELECT line_id, arrived_at, value FROM status_lines
+       WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.id') IN ('BIGINT', 'UBIGINT')
+         AND TRY_CAST(value->>'$.id' AS BIGINT) IS NOT NULL),
+ps0 AS (SELECT line_id, arrived_at, CAST(value->>'$.id' AS BIGINT) AS id, {_typed('$.created_at', 'VARCHAR')} AS ca,
+          {_typed('$.lang', 'VARCHAR')} AS lang, {_typed('$.retweeted', 'BOOLEAN', 'BOOLEAN')} AS retweeted,
+          {_typed('$.truncated', 'BOOLEAN', 'BOOLEAN')} AS truncated, {_typed('$.text', 'VARCHAR')} AS text,
+          {_typed('$.extended_tweet.full_text', 'VARCHAR')} AS ext,
+          {_typed('$.user.id', 'BIGINT', 'BIGINT')} AS user_id, {_typed('$.user.name', 'VARCHAR')} AS user_name
+        FROM ok),
+ps AS (SELECT line_id, arrived_at, id,
+         CASE WHEN regexp_full_match(ca, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+              THEN try_strptime(ca, '%Y-%m-%dT%H:%M:%SZ') END AS created_at,
+         lang, retweeted, truncated,
+         CASE WHEN truncated AND ext IS NOT NULL THEN ext ELSE text END AS full_text, user_id, user_name
+       FROM ps0)"""
+
+PARSE_STATUS_LINES = f"""WITH {_PARSED[1:]}
+SELECT line_id, id, created_at, lang, retweeted, truncated, full_text, user_id, user_name FROM ps"""
+
+LATE_LINES = f"""WITH {_PARSED[1:]}
+SELECT line_id, id, created_at, (arrived_at AT TIME ZONE 'UTC') AS arrived_at,
+  CAST(floor((epoch_us(arrived_at AT TIME ZONE 'UTC') - epoch_us(created_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM ps WHERE created_at IS NOT NULL AND epoch_us(arrived_at AT TIME ZONE 'UTC') - epoch_us(created_at) > 3600000000"""
+
+STREAM_LANGUAGE_COUNTS = f"WITH {_PARSED[1:]} SELECT lang, count(*) AS lines FROM ps GROUP BY lang"
+
+STREAM_DEDUPE_STATUSES = f"""WITH {_PARSED[1:]},
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS k FROM ps)
+SELECT line_id, id, created_at, full_text FROM r WHERE k = 1"""
+
+STREAM_KEYWORD_ALERTS = f"""WITH {_PARSED[1:]},
+terms AS (SELECT DISTINCT {_lower('term')} AS term FROM watch_terms WHERE set_name = 'relief'),
+m AS (SELECT ps.line_id, ps.id, ps.created_at, list_sort(list(DISTINCT t.term)) AS matched_terms
+      FROM ps JOIN terms t ON contains({_lower('ps.full_text')}, t.term)
+      WHERE coalesce(ps.lang = 'en', false) AND NOT coalesce(ps.retweeted, false)
+      GROUP BY ps.line_id, ps.id, ps.created_at)
+SELECT * FROM m"""
+
+STREAM_HASHTAG_WINDOWS = f"""WITH {_PARSED[1:]}
+SELECT window_start, hashtag, count(*) AS occurrences
+FROM (SELECT date_trunc('hour', created_at) AS window_start,
+        unnest(regexp_extract_all({_clean('full_text')}, '(^| )(#[^ ]+)', 2)) AS hashtag
+      FROM ps WHERE created_at IS NOT NULL)
+GROUP BY 1, 2"""
+
+ARCHIVE_LANGUAGE_STREAM = """
+SELECT value FROM status_lines
+WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.lang') = 'VARCHAR'
+  AND value->>'$.lang' = 'en'"""
+
+_LINE_TOKENS = f"""
+lt AS (SELECT unnest(regexp_split_to_array({_LINE_TEXT}, ' |\\r\\n|\\r|\\n')) AS term FROM status_lines
+       WHERE {_LINE_TEXT} IS NOT NULL),
+counts AS (SELECT term, count(*) AS term_count FROM lt GROUP BY term)"""
+
+# Every token of the line stream with its count over all lines (not a registered query
+# on its own: it is what the running counts hold after the whole stream).
+RUNNING_TERM_COUNTS = f"WITH {_LINE_TOKENS[1:]} SELECT term, term_count FROM counts"
+
+TRENDING_HASHTAGS = f"""WITH {_LINE_TOKENS[1:]}
+SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) AS INTEGER) AS rank, term, term_count
+FROM counts WHERE contains(term, '#') ORDER BY term_count DESC, term LIMIT 10"""
+
+STREAM_REGION_COUNTS = f"""WITH {_STATUSES[1:]}
+SELECT CAST({_nearest('s.lon', 's.lat')} AS INTEGER) AS cluster, count(*) AS statuses FROM s WHERE {_LOCAL}
+GROUP BY 1"""
+
+ALL.update({
+    "parse_status_lines": PARSE_STATUS_LINES,
+    "stream_parse_status_lines": PARSE_STATUS_LINES,
+    "late_lines": LATE_LINES,
+    "stream_language_counts": STREAM_LANGUAGE_COUNTS,
+    "stream_dedupe_statuses": STREAM_DEDUPE_STATUSES,
+    "stream_keyword_alerts": STREAM_KEYWORD_ALERTS,
+    "stream_hashtag_windows": STREAM_HASHTAG_WINDOWS,
+    "archive_language_stream": ARCHIVE_LANGUAGE_STREAM,
+    "trending_hashtags": TRENDING_HASHTAGS,
+    "stream_region_counts": STREAM_REGION_COUNTS,
+})

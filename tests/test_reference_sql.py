@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from geotrends.plans import archive, lines, regions, statuses
-from geotrends.plans.reference_sql import ALL
-from geotrends.streaming import status_jobs, trending
+from geotrends.plans.reference_sql import ALL, RUNNING_TERM_COUNTS
+from geotrends.sources.tables import stream_table
+from geotrends.streaming import line_jobs, status_jobs, trending
+from geotrends.streaming.runner import StreamFolders
 from tests.compare import diff, duckdb_rows
 
 JOBS = {
@@ -24,7 +26,14 @@ JOBS = {
         "regional_top_words_supplied", "regional_word_map", "regional_daily_top_words", "cluster_distinctive_words",
         "regional_top_words_fused", "infer_cluster_unlocated"]},
     "ingest_posts_stream": status_jobs.ingest_posts_stream,
+    "stream_region_counts": status_jobs.stream_region_counts,
     "trending_terms": trending.trending_terms,
+    "trending_hashtags": trending.trending_hashtags,
+    "parse_status_lines": lines.parse_status_lines,
+    "late_lines": lines.late_lines,
+    **{name: getattr(line_jobs, name) for name in [
+        "stream_parse_status_lines", "stream_language_counts", "stream_dedupe_statuses", "stream_keyword_alerts",
+        "stream_hashtag_windows", "archive_language_stream"]},
 }
 
 
@@ -38,7 +47,14 @@ def test_matches_reference(spark, sf001, name):
     assert not diff(got, duckdb_rows(sf001, ALL[name]))
 
 
-@pytest.mark.parametrize("name", ["ingest_posts", "post_features", "regional_top_words_supplied",
+def test_running_counts_match_reference(spark, sf001):
+    folders = StreamFolders(spark, "running_counts")
+    trending.start_trending(stream_table(spark, sf001, "status_lines"), folders, keep_all_counts=True)
+    got = trending.read_all_counts(spark, folders).collect()
+    assert not diff(got, duckdb_rows(sf001, RUNNING_TERM_COUNTS))
+
+
+@pytest.mark.parametrize("name", ["ingest_posts", "parse_status_lines", "stream_dedupe_statuses", "post_features", "regional_top_words_supplied",
                                   "hashtag_cooccurrence", "user_bursts", "regional_top_words_fused",
                                   "infer_cluster_unlocated", "duplicate_deliveries"])
 def test_matches_reference_on_odd_rows(spark, odd, name):
