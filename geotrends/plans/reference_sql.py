@@ -459,7 +459,14 @@ STREAM_REGION_COUNTS = f"""WITH {_STATUSES[1:]}
 SELECT CAST({_nearest('s.lon', 's.lat')} AS INTEGER) AS cluster, count(*) AS statuses FROM s WHERE {_LOCAL}
 GROUP BY 1"""
 
+# The job counts exactly, so its top ten equals the exact top ten.
+APPROX_TOP_HASHTAGS = f"""WITH {_STATUSES[1:]},
+n AS (SELECT hashtag, count(*) AS est_count FROM (SELECT unnest({_HASHTAGS}) AS hashtag FROM s) GROUP BY hashtag)
+SELECT CAST(row_number() OVER (ORDER BY est_count DESC, hashtag) AS INTEGER) AS rank, hashtag, est_count
+FROM n ORDER BY est_count DESC, hashtag LIMIT 10"""
+
 ALL.update({
+    "approx_top_hashtags": APPROX_TOP_HASHTAGS,
     "parse_status_lines": PARSE_STATUS_LINES,
     "stream_parse_status_lines": PARSE_STATUS_LINES,
     "late_lines": LATE_LINES,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from geotrends import session
 from geotrends.functions import text
-from geotrends.operators import clustering, features, ingest, terms
+from geotrends.operators import clustering, features, inference, ingest, terms
+from geotrends.operators import topics as topic_ops
 from geotrends.plans.common import Tables, bounded_rows, write_parquet
 
 RESULT_COLUMNS = ["tweet_id", "tweet_date", "tweet_text", "tweet_user_name", "lon", "lat",
@@ -138,7 +139,6 @@ def choose_cluster_count(spark: SparkSession, folder: str, ks: tuple[int, ...] =
 
 def cluster_topics(spark: SparkSession, folder: str, topics: int = 8, k: int = 16, seed: int = 1) -> DataFrame:
     """Each fitted location cluster described by its mean topic mix."""
-    from geotrends.operators import topics as topic_ops
     t = Tables(spark, folder)
     feats = clustering.located(features.archive_features(t.post_archive))
     model = clustering.fit_kmeans(feats, k=k, seed=seed)
@@ -148,7 +148,6 @@ def cluster_topics(spark: SparkSession, folder: str, topics: int = 8, k: int = 1
 
 def infer_cluster_unlocated(spark: SparkSession, folder: str, legend_rank: int = 10) -> DataFrame:
     """English unlocated statuses placed in the cluster whose legend words they share most."""
-    from geotrends.operators import inference
     t = Tables(spark, folder)
     stop_words = t.stop_words()
     ranked = terms.ranked_word_counts(cluster_counts(clustered_posts(t, t.centres()), stop_words))

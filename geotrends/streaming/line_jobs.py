@@ -141,16 +141,19 @@ FIRST_ARRIVAL = T.StructType([
 def _keep_first(key, batches, state):
     """Per id: emit the row with the lowest line id of this batch, unless the id was
     seen in an earlier batch; then remember the id. Seen ids never expire."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
     best = None
     for pdf in batches:
         if len(pdf):
-            row = pdf.loc[[pdf["line_id"].idxmin()]]
-            if best is None or int(row["line_id"].iloc[0]) < int(best["line_id"].iloc[0]):
-                best = row
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield best[["line_id", "id", "created_at", "full_text"]]
+            i = int(pdf["line_id"].to_numpy().argmin())
+            if best is None or pdf["line_id"].iat[i] < best["line_id"].iat[0]:
+                best = pdf.iloc[[i]]
+    if best is not None:
+        state.update((True,))
+        yield best
 
 
 def first_arrivals(line_stream: DataFrame) -> DataFrame:

@@ -96,3 +96,23 @@ def test_merge_is_idempotent_and_newest_wins(spark):
     back = archive.merge_posts(archive.merge_posts(None, archive.store_candidates(envelopes.where("archive_id = 2"))),
                                archive.store_candidates(envelopes.where("archive_id = 1")))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_dedupe_job_keeps_one_copy_per_id(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from geotrends.operators import ingest
+    from geotrends.plans import statuses
+    from geotrends.sources.tables import read_table
+    raw = ingest.with_full_text(read_table(spark, sf001, "raw_statuses"))
+    copies = {}
+    for r in raw.select("id", "created_at", "lang", F.col("user.id").alias("user_id"), "full_text").collect():
+        copies.setdefault(r.id, []).append(tuple(r))
+    got = statuses.dedupe_statuses(spark, sf001).collect()
+    assert len(got) == len(copies)
+    for r in got:
+        rows = copies[r.id]
+        assert r.copies == len(rows)
+        assert (r.id, r.created_at, r.lang, r.user_id, r.full_text) in rows
+        times = [t[1] for t in rows if t[1] is not None]
+        assert r.created_at == (max(times) if times else None)
