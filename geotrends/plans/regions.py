@@ -105,7 +105,10 @@ def regional_top_words_fused(spark: SparkSession, folder: str) -> DataFrame:
     """Top words per cluster from the comma-joined document of its texts."""
     t = Tables(spark, folder)
     clustered = clustered_posts(t, t.centres()).where(F.col("tweet_text").isNotNull())
-    words = terms.fused_document_words(clustered.select("cluster", "tweet_id", "tweet_text"))
+    # Enough id ranges that even a cluster holding a third of all posts is cut into
+    # many tasks' worth of pieces.
+    ranges = max(1024, 4 * spark.sparkContext.defaultParallelism)
+    words = terms.fused_document_words(clustered.select("cluster", "tweet_id", "tweet_text"), buckets=ranges)
     words = words.where(text.not_stop_word("word", t.stop_words()))
     return terms.top_words(terms.word_counts(words))
 
