@@ -31,13 +31,17 @@ def with_location(statuses: DataFrame, box: geo.Box = geo.USA_BOX) -> DataFrame:
 
 
 def language_is(lang: str = "en") -> Column:
-    """The language code equals ``lang`` exactly (case counts); null fails."""
-    return F.coalesce(F.col("lang") == F.lit(lang), F.lit(False))
+    """The language code equals ``lang`` exactly (case counts); null fails.
+
+    Written as a plain comparison (null for a null code, which a filter drops) so that
+    Parquet can skip row groups on it.
+    """
+    return F.col("lang") == F.lit(lang)
 
 
 def not_retweeted() -> Column:
-    """Drops rows flagged as retweets; a null flag passes."""
-    return ~F.coalesce(F.col("retweeted"), F.lit(False))
+    """Drops rows flagged as retweets; a null flag passes. Pushable to the scan."""
+    return F.col("retweeted").isNull() | (F.col("retweeted") == F.lit(False))
 
 
 def local_english(statuses: DataFrame, box: geo.Box = geo.USA_BOX) -> DataFrame:
