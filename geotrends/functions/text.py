@@ -64,6 +64,19 @@ def whitespace_tokens(c: Column | str) -> Column:
     return F.filter(F.split(_col(c), WS + "+"), lambda w: w != "")
 
 
+def tokenize(c: Column | str, keep_empty: bool = False) -> Column:
+    """Lowercase and split on every whitespace character.
+
+    By default empty pieces are dropped. With ``keep_empty`` each whitespace character
+    separates, so inner runs and leading blanks give empty tokens while trailing blanks
+    do not, as with MLlib's ``Tokenizer``.
+    """
+    lowered = F.lower(_col(c))
+    if not keep_empty:
+        return F.filter(F.split(lowered, WS, -1), lambda w: w != "")
+    return F.split(F.regexp_replace(lowered, WS + r"+\z", ""), WS, -1)
+
+
 def cleaned_words(cleaned: Column | str) -> Column:
     """Words of already cleaned text (single spaces between pieces), empty pieces dropped."""
     return F.filter(F.split(_col(cleaned), " "), lambda w: w != "")

@@ -47,27 +47,48 @@ def ranked_word_counts(counts: DataFrame) -> DataFrame:
     return counts.join(ranks, ["cluster", "word_count"]).select("cluster", "word", "word_count", "word_rank")
 
 
-def top_words(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Every word whose count equals its group's maximum; ties are all kept.
+def top_words(counts: DataFrame, keys: list[str] | None = None, ties: str = "all") -> DataFrame:
+    """Words whose count equals their group's maximum.
 
-    The maxima have one row per group, and are joined back on (group, count).
+    With ``ties="all"`` every tied word is kept; with ``ties="first"`` only the first
+    in code-point order. The maxima have one row per group and are joined back on
+    (group, count); the single first word is a partial ``min`` per group.
     """
     keys = keys or ["cluster"]
+    if ties not in ("all", "first"):
+        raise ValueError("ties must be 'all' or 'first'")
+    if ties == "first":
+        best = counts.groupBy(*keys).agg(F.max("word_count").alias("max_count"))
+        firsts = (counts.join(best, keys).where(F.col("word_count") == F.col("max_count"))
+                  .groupBy(*keys).agg(F.min("word").alias("word"), F.max("max_count").alias("max_count")))
+        return firsts.select(*keys, "word", "max_count")
     maxima = counts.groupBy(*keys).agg(F.max("word_count").alias("word_count"))
     return (counts.join(maxima, [*keys, "word_count"])
             .select(*keys, "word", F.col("word_count").alias("max_count")))
 
 
-def attach_top_words(clustered: DataFrame, tops: DataFrame, broadcast_rows: int | None) -> DataFrame:
-    """One row per (post, top word of its cluster); posts of clusters without words vanish.
+def attach_top_words(clustered: DataFrame, tops: DataFrame, broadcast_rows: int | None,
+                     how: str = "inner") -> DataFrame:
+    """One row per (post, top word of its cluster).
 
-    ``broadcast_rows`` is the measured size of ``tops``. When it is known to be small the
-    table is broadcast, which keeps the (few) cluster keys from funnelling all posts
-    into a handful of shuffle partitions. Otherwise a shuffle join with adaptive skew
-    splitting runs.
+    With ``how="inner"`` posts of clusters without words vanish; ``how="left"`` keeps
+    them with a null word. ``broadcast_rows`` is the measured size of ``tops``. When it
+    is known to be small the table is broadcast, which keeps the (few) cluster keys
+    from funnelling all posts into a handful of shuffle partitions. Otherwise a shuffle
+    join with adaptive skew splitting runs.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     side = F.broadcast(tops) if broadcast_rows is not None else tops
-    return clustered.join(side, "cluster", "inner")
+    return clustered.join(side, "cluster", how)
+
+
+def sort_results(df: DataFrame, by_count: bool = False) -> DataFrame:
+    """Order a word table by cluster and word, or by count (highest first) within each
+    cluster. A global sort: use it for presentation, not between steps."""
+    if by_count:
+        return df.orderBy("cluster", F.desc("word_count"), "word")
+    return df.orderBy("cluster", "word")
 
 
 def clusters_with_words(counts: DataFrame) -> int:

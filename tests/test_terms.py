@@ -91,3 +91,21 @@ def test_hover_label(spark):
                                "tweet_text string, cluster int, tweet_date string, word string, max_count bigint")
     assert df.select(terms.hover_label(df).alias("l")).first().l == \
         "hi<br>Cluster:3<br>Date:2024-01-01 00:00:07<br>Top Cluster Word:cat=2"
+
+
+def test_first_tie_and_left_join_options(spark):
+    df = posts(spark, [(0, 1, "cat dog"), (0, 2, "dog cat"), (1, 3, "the")])
+    counts = terms.word_counts(terms.post_words(df, ["the"]))
+    first = terms.top_words(counts, ties="first").collect()
+    assert [tuple(r) for r in first] == [(0, "cat", 2)]
+    left = terms.attach_top_words(df, terms.top_words(counts), 2, how="left")
+    assert left.where("cluster = 1 and word is null").count() == 1 and left.count() == 5
+    ordered = terms.sort_results(counts, by_count=True).collect()
+    assert [(r.cluster, r.word) for r in ordered] == [(0, "cat"), (0, "dog")]
+
+
+def test_tokenize_keeps_or_drops_empty_pieces(spark):
+    from geotrends.functions import text
+    df = spark.createDataFrame([("a  B ",), (" x",)], "t string")
+    assert [r[0] for r in df.select(text.tokenize("t")).collect()] == [["a", "b"], ["x"]]
+    assert [r[0] for r in df.select(text.tokenize("t", keep_empty=True)).collect()] == [["a", "", "b"], ["", "x"]]
