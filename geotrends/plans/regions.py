@@ -97,7 +97,9 @@ def regional_daily_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_distinctive_words(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     t = Tables(spark, folder)
-    counts = cluster_counts(clustered_posts(t, t.centres()), t.stop_words())
+    out = session.run_folder(spark, "cluster_distinctive_words")
+    # Written once: the cluster count and the scores both read it.
+    counts = write_parquet(cluster_counts(clustered_posts(t, t.centres()), t.stop_words()), out + "/word_counts")
     return terms.distinctive_words(counts, terms.clusters_with_words(counts), k)
 
 
@@ -154,7 +156,9 @@ def infer_cluster_unlocated(spark: SparkSession, folder: str, legend_rank: int =
     t = Tables(spark, folder)
     stop_words = t.stop_words()
     ranked = terms.ranked_word_counts(cluster_counts(clustered_posts(t, t.centres()), stop_words))
-    legend_words = ranked.where(F.col("word_rank") <= legend_rank).select("cluster", "word")
+    # Written once, so measuring its size and joining it do not both recount the archive.
+    legend_words = write_parquet(ranked.where(F.col("word_rank") <= legend_rank).select("cluster", "word"),
+                                 session.run_folder(spark, "infer_cluster_unlocated") + "/legend")
     candidates = (ingest.with_location(ingest.with_full_text(t.raw_statuses))
                   .where(ingest.language_is("en") & ingest.not_retweeted()
                          & (F.col("lon").isNull() | F.col("lat").isNull())))
