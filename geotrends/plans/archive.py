@@ -61,7 +61,7 @@ class PostStore:
 
     def merge(self, envelopes: DataFrame) -> DataFrame:
         merged = archive.merge_posts(self.current(), archive.store_candidates(envelopes))
-        merged.write.mode("overwrite").parquet(self._path(self.version + 1))
+        merged.write.mode("errorifexists").parquet(self._path(self.version + 1))
         self.version += 1
         return self.current()
 

@@ -38,12 +38,15 @@ class Tables:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return the table read back.
+    """Write ``df`` as Parquet to the new folder ``path`` and return the table read back.
+
+    The folder must not exist yet (jobs write into fresh run folders); the commit
+    protocol discards the files of failed task attempts, so retries add no copies.
 
     Reading back cuts the lineage, gives later joins real size statistics, and makes
     the returned rows exactly the stored ones.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -49,7 +49,7 @@ def regional_top_words(spark: SparkSession, folder: str, k: int = 16, seed: int
     out = session.run_folder(spark, "regional_top_words_fitted")
     feats = clustering.located(features.archive_features(t.post_archive))
     model = clustering.fit_kmeans(feats, k=k, seed=seed)
-    model.write().overwrite().save(out + "/model")
+    model.write().save(out + "/model")
     centres = clustering.model_centres(model)
     centre_table = write_parquet(
         clustering.centres_frame(spark, centres).select(
@@ -131,7 +131,7 @@ def fit_region_centres(spark: SparkSession, folder: str, k: int = 16, seed: int
     out = session.run_folder(spark, "fit_region_centres")
     points = clustering.located(features.archive_features(t.post_archive)).select("lon", "lat")
     model = clustering.fit_kmeans(points, k=k, seed=seed)
-    model.write().overwrite().save(out + "/model")
+    model.write().save(out + "/model")
     return clustering.cluster_sizes(points, clustering.model_centres(model), spark)
 
 

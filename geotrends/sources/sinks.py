@@ -29,16 +29,17 @@ def envelope_keys(posts: DataFrame, posts_per_file: int) -> DataFrame:
 
 
 def write_envelopes(posts: DataFrame, path: str, posts_per_file: int = 1000) -> None:
-    """Write posts as envelope files: each file is one JSON object ``{"tweets": [...]}``
-    with at most ``posts_per_file`` posts. The folder is replaced, so a retried write
-    never adds copies. Ids stay exact integers and text stays unescaped UTF-8."""
+    """Write posts as envelope files into the new folder ``path``: each file is one JSON
+    object ``{"tweets": [...]}`` with at most ``posts_per_file`` posts. A retried task
+    replaces its own attempt's files (the commit protocol keeps one attempt per task),
+    so retries never add copies. Ids stay exact integers and text stays UTF-8."""
     if posts_per_file < 1:
         raise ValueError("posts_per_file must be positive")
     post = F.struct(*[F.col(c) for c in schemas.POST_COLUMNS])
     envelopes = (envelope_keys(posts, posts_per_file).groupBy("envelope")
                  .agg(F.collect_list(post).alias("tweets"))
                  .select(F.to_json(F.struct("tweets")).alias("value")))
-    envelopes.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    envelopes.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_envelope_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +62,7 @@ def write_batch_parquet(batch: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the snapshot at ``path`` with ``df``."""
+    """Replace the snapshot that the same streaming job last wrote at ``path``."""
     df.write.mode("overwrite").parquet(path)
 
 

@@ -26,8 +26,6 @@ def test_envelopes_round_trip_and_bound_file_size(spark, scratch):
     assert any("héllo" in open(f, encoding="utf-8").read() for f in files)
     back = sinks.read_envelope_posts(spark, out).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, df.collect()), key=repr)
-    sinks.write_envelopes(df, out, posts_per_file=4)
-    assert sinks.read_envelope_posts(spark, out).count() == 15
 
 
 def test_json_posts_round_trip(spark, scratch):
