@@ -97,17 +97,23 @@ def centre_outliers(clustered: DataFrame, factor: float = 3.0) -> DataFrame:
 
 
 def cost_curve(points: DataFrame, ks: list[int], seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
-               spark: SparkSession | None = None) -> DataFrame:
+               spark: SparkSession | None = None, concurrent_fits: int = 4) -> DataFrame:
     """Fit k-means for each ``k`` and report the training cost, to choose a region count.
 
-    The points are persisted once for all fits.
+    The points are persisted once and shared by all fits; up to ``concurrent_fits``
+    fits run as concurrent Spark jobs, so small fits do not leave the cluster idle.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = assemble(points.select("lon", "lat")).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+
+    def fit(k: int) -> tuple[int, int, float]:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=FEATURES).fit(data)
+        return int(k), len(model.clusterCenters()), float(model.summary.trainingCost)
+
     try:
-        for k in ks:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=FEATURES).fit(data)
-            rows.append((int(k), len(model.clusterCenters()), float(model.summary.trainingCost)))
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            rows = list(pool.map(fit, ks))
     finally:
         data.unpersist()
     spark = spark or points.sparkSession
