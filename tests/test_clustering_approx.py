@@ -95,3 +95,30 @@ def test_scan_prunes_nested_columns(spark, sf0001):
     df = statuses.place_counts(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "coordinates" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_fitted_flagship_words_follow_from_its_assignment(spark, sf0001):
+    from geotrends.operators import clustering, terms
+    from geotrends.plans.common import Tables
+    rows = regions.regional_top_words(spark, sf0001).collect()
+    centres = sorted({(r.cluster, r.centre_lon, r.centre_lat) for r in rows})
+    t = Tables(spark, sf0001)
+    clustered = clustering.assign_clusters(
+        clustering.located(features.archive_features(t.post_archive)), centres)
+    tops = terms.top_words(terms.word_counts(terms.post_words(clustered, t.stop_words())))
+    expected = terms.attach_top_words(clustered, tops, None).select(*regions.RESULT_COLUMNS).collect()
+    got = [tuple(getattr(r, c) for c in regions.RESULT_COLUMNS) for r in rows]
+    assert sorted(got, key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def test_topic_mix_is_a_distribution_per_cluster(spark, sf0001):
+    got = regions.cluster_topics(spark, sf0001, topics=4).collect()
+    per = defaultdict(list)
+    for r in got:
+        per[r.cluster].append(r)
+    assert per and all(len(v) == 4 for v in per.values())
+    for v in per.values():
+        assert math.isclose(sum(r.weight for r in v), 1.0, rel_tol=1e-6)
+        assert sorted(r.topic for r in v) == [0, 1, 2, 3]
+    stops = {r.word for r in read_table(spark, sf0001, "stop_words").collect()}
+    assert all(r.top_terms and not set(r.top_terms) & stops for r in got)
