@@ -137,3 +137,34 @@ def test_keyword_alerts_list_matching_terms(spark, scratch):
     line_jobs.start_alerts(stream_folder(spark, landing, STATUS_LINE), ["help", "need", "rescue"], folders)
     got = spark.read.parquet(folders.out("alerts")).collect()
     assert [(r.id, r.matched_terms) for r in got] == [(1, ["help", "need"])]
+
+
+def test_a_batch_error_fails_the_query(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from geotrends.streaming.runner import run
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, line_rows([status_line(1, "a")]))
+
+    def broken(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    writer = stream_folder(spark, landing, STATUS_LINE).writeStream.foreachBatch(broken)
+    with pytest.raises(StreamingQueryException):
+        run(writer, os.path.join(scratch, "checkpoint"))
+
+
+def test_processing_time_trigger_keeps_running(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(spark, "t", base=os.path.join(scratch, "job"))
+    land(spark, landing, line_rows([status_line(1, "x y x")]))
+    query = trending.start_trending(stream_folder(spark, landing, STATUS_LINE), folders, available_now=False)
+    try:
+        query.processAllAvailable()
+        land(spark, landing, line_rows([status_line(2, "y")], start=5))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.term: r.term_count for r in trending.read_snapshot(spark, folders).collect()}
+    assert got == {"x": 2, "y": 2}
