@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geotrends import session
 from geotrends.operators import lookups
@@ -59,6 +58,3 @@ def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROWS) -> int | None:
     n = df.limit(limit + 1).count()
     return n if n <= limit else None
 
-
-def int_col(name: str):
-    return F.col(name).cast("int")

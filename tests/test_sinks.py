@@ -48,3 +48,30 @@ def test_chart_series_orders_by_count_then_term(spark):
     top = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "term string, term_count bigint")
     r = sinks.chart_series(top).first()
     assert r.labels == ["c", "a", "b"] and r.counts == [5, 2, 2]
+
+
+def test_multi_line_envelope_file_reads_back(spark, scratch):
+    from geotrends.sources.tables import flatten_envelopes, read_envelopes
+    path = os.path.join(scratch, "archive.json")
+    doc = {"tweets": [{"tweet_id": 2**60 + 1, "tweet_date": "2024-01-01 00:00:07", "tweet_text": "héllo İ",
+                       "tweet_user_name": "Ünal", "tweet_location": [-100.5, 40.25]},
+                      {"tweet_id": 3, "tweet_date": None, "tweet_text": None, "tweet_user_name": None,
+                       "tweet_location": None}]}
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(doc, f, ensure_ascii=False, indent=2)
+    got = flatten_envelopes(read_envelopes(spark, path)).collect()
+    assert [tuple(r) for r in got] == [(2**60 + 1, "2024-01-01 00:00:07", "héllo İ", "Ünal", [-100.5, 40.25]),
+                                       (3, None, None, None, None)]
+
+
+def test_text_line_stream_reads_new_files(spark, scratch):
+    from geotrends.sources.tables import stream_text_lines
+    from geotrends.streaming.runner import run
+    landing = os.path.join(scratch, "lines")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("one\ntwo\n\nthree\n")
+    writer = (stream_text_lines(spark, landing).groupBy().count().writeStream.outputMode("complete")
+              .format("memory").queryName("line_stream_case"))
+    run(writer, os.path.join(scratch, "cp"))
+    assert spark.sql("select * from line_stream_case").first()[0] == 4

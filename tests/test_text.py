@@ -77,3 +77,10 @@ def test_contains_any_is_literal(spark):
     assert one(spark, text.contains_any(t, [""]), None) is False
     assert one(spark, text.contains_any(t, []), "x") is False
     assert one(spark, text.matching_terms(t, ["whelp", "big", "zz", "big"]), "Big WHELP") == ["big", "whelp"]
+
+
+def test_whitespace_and_punctuation_steps(spark):
+    assert one(spark, text.normalize_whitespace("t"), " A\tB C ") == "a b c"
+    assert one(spark, text.normalize_whitespace("t"), None) is None
+    assert one(spark, text.strip_punctuation(text.normalize_whitespace("t")), "A , b 3.5") == "a  b 35"
+    assert one(spark, text.strip_punctuation("t"), "https://t.example/x,1.200") == "https://texample/x1200"
