@@ -12,6 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from geotrends import session
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep the state of queries started from now on in RocksDB, on local disk with
+    changelog checkpoints, instead of executor memory. Suits running counts over large
+    vocabularies and seen-id sets. A query keeps the provider its checkpoint began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 class StreamFolders:
     """Checkpoint and output folders of one streaming job run."""
 

@@ -168,3 +168,22 @@ def test_processing_time_trigger_keeps_running(spark, scratch):
         query.stop()
     got = {r.term: r.term_count for r in trending.read_snapshot(spark, folders).collect()}
     assert got == {"x": 2, "y": 2}
+
+
+def test_running_counts_with_rocksdb_state(spark, scratch):
+    from geotrends.streaming.runner import use_rocksdb_state
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(spark, "t", base=os.path.join(scratch, "job"))
+    land(spark, landing, line_rows([status_line(1, "a b a")]))
+    try:
+        use_rocksdb_state(spark)
+        for start in (10, 20):
+            trending.start_trending(stream_folder(spark, landing, STATUS_LINE), folders, keep_all_counts=True)
+            land(spark, landing, line_rows([status_line(start, "a")], start=start))
+    finally:
+        spark.conf.set(key, before)
+    trending.start_trending(stream_folder(spark, landing, STATUS_LINE), folders, keep_all_counts=True)
+    got = {r.term: r.term_count for r in trending.read_all_counts(spark, folders).collect()}
+    assert got == {"a": 4, "b": 1}
