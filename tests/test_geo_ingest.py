@@ -13,6 +13,7 @@ RING = [[[-101.0, 39.0], [-101.0, 41.0], [-98.0, 41.0], [-98.0, 39.0]]]
 T0 = datetime.datetime(2024, 1, 1, 0, 0, 7)
 
 
+# Statuses built here are made up for the test.
 def status(i, lang="en", retweeted=False, truncated=False, text="help me", full=None, point=None, ring=None,
            name="n"):
     ext = {"full_text": full} if full is not None else None

@@ -12,6 +12,7 @@ from tests.test_geo_ingest import status
 T0 = datetime.datetime(2026, 3, 1)
 
 
+# Statuses, authors and envelopes below are made up for the test.
 def test_identical_copies_compare_nulls_and_lists(spark):
     a = status(1, point=[-100.0, 40.0], text=None)
     b = dict(a)

@@ -17,6 +17,7 @@ from geotrends.streaming.runner import StreamFolders
 T0 = datetime.datetime(2026, 3, 1)
 
 
+# The status lines in these tests are made up for the test, broken JSON included.
 def line_rows(values, start=1):
     return [(start + i, T0 + datetime.timedelta(minutes=start + i), v) for i, v in enumerate(values)]
 

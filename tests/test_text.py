@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geotrends.functions import text
 
 
+# Texts in these cases are made up for the test.
 def one(spark, expr, value, schema="t string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first().r
 
