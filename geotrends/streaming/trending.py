@@ -7,13 +7,17 @@ lives in the checkpoint, so a restarted query continues the same totals.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotrends.operators import lines
 from geotrends.sources import sinks
 from geotrends.sources.tables import stream_table
-from geotrends.streaming.runner import StreamFolders, per_batch, run
+from geotrends.streaming.runner import StreamFolders, per_batch, read_latest, run, write_updates
+
+TERM_COUNTS = T.StructType([T.StructField("term", T.StringType()), T.StructField("term_count", T.LongType())])
 
 
 def running_term_counts(line_stream: DataFrame, hashtags_only: bool = False) -> DataFrame:
@@ -30,20 +34,50 @@ def top_terms(counts: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("term_count"), F.asc("term")).limit(k)
 
 
+def previous_top(spark: SparkSession, snapshot: str) -> list[tuple[str, int]]:
+    """The last published top-k as ``(term, count)`` pairs; empty before the first batch."""
+    try:
+        row = spark.read.parquet(snapshot).first()
+    except AnalysisException:
+        return []
+    return [] if row is None else list(zip(row.labels, row.counts))
+
+
+def merged_top(changed: DataFrame, previous: list[tuple[str, int]], k: int) -> DataFrame:
+    """The top ``k`` over all counts, from this batch's changed counts and the last top.
+
+    Counts never decrease, so a term that did not change and was not in the last top
+    cannot enter it now: the new top lies within the changed terms and the last top.
+    The last top's terms that changed take their new counts from ``changed``.
+    """
+    spark = changed.sparkSession
+    terms = [t for t, _ in previous]
+    renewed = {r.term for r in changed.where(F.col("term").isin(terms)).select("term").collect()} if terms else set()
+    stale = spark.createDataFrame([(t, int(c)) for t, c in previous if t not in renewed],
+                                  "term string, term_count bigint")
+    return top_terms(changed.select("term", "term_count").unionByName(stale), k)
+
+
 def start_trending(line_stream: DataFrame, folders: StreamFolders, k: int = 10, hashtags_only: bool = False,
                    keep_all_counts: bool = False, available_now: bool = True):
-    """Run the counts; after each micro-batch, overwrite the snapshot table (one row of
-    aligned ``labels`` and ``counts`` arrays in rank order). With ``keep_all_counts``
-    the full count table is rewritten too."""
-    snapshot, all_counts = folders.out("snapshot"), folders.out("counts")
+    """Run the counts in update mode; after each micro-batch, overwrite the snapshot
+    table (one row of aligned ``labels`` and ``counts`` arrays in rank order).
+
+    Each batch handles only the terms it changed, plus the ``k`` last published, so its
+    cost does not grow with the vocabulary. Replaying a batch gives the same snapshot.
+    With ``keep_all_counts`` the changed counts are also stored by batch id, from which
+    :func:`read_all_counts` rebuilds the full table.
+    """
+    snapshot, updates = folders.out("snapshot"), folders.out("count_updates")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.overwrite_snapshot(sinks.chart_series(top_terms(batch, k)), snapshot)
+        top = merged_top(batch, previous_top(batch.sparkSession, snapshot), k)
+        sinks.overwrite_snapshot(sinks.chart_series(top), snapshot)
         if keep_all_counts:
-            sinks.overwrite_snapshot(batch, all_counts)
+            write_updates(batch, updates, batch_id)
 
     writer = (running_term_counts(line_stream, hashtags_only).writeStream
-              .outputMode("complete").foreachBatch(per_batch(publish)))
+              .outputMode("update").foreachBatch(per_batch(publish)))
     return run(writer, folders.checkpoint, available_now)
 
 
@@ -56,7 +90,8 @@ def read_snapshot(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def read_all_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return spark.read.parquet(folders.out("counts")).select("term", "term_count")
+    """Every term with its running count (needs ``keep_all_counts``)."""
+    return read_latest(spark, folders.out("count_updates"), TERM_COUNTS, ["term"])
 
 
 def trending_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -188,3 +188,23 @@ def test_running_counts_with_rocksdb_state(spark, scratch):
     trending.start_trending(stream_folder(spark, landing, STATUS_LINE), folders, keep_all_counts=True)
     got = {r.term: r.term_count for r in trending.read_all_counts(spark, folders).collect()}
     assert got == {"a": 4, "b": 1}
+
+
+def test_top_k_over_many_batches_matches_a_full_count(spark, scratch):
+    import random
+    from collections import Counter
+    rng = random.Random(11)
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(spark, "t", base=os.path.join(scratch, "job"))
+    vocab = [f"w{i}" for i in range(40)]
+    texts = []
+    for part in range(6):
+        batch = [" ".join(rng.choice(vocab[part * 5:part * 5 + 15]) for _ in range(rng.randrange(1, 8)))
+                 for _ in range(30)]
+        texts += batch
+        land(spark, landing, line_rows([status_line(i, t) for i, t in enumerate(batch)], start=part * 100))
+    trending.start_trending(stream_folder(spark, landing, STATUS_LINE, max_files_per_trigger=1), folders, k=5)
+    counts = Counter(w for t in texts for w in t.split(" "))
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    got = [(r.term, r.term_count) for r in trending.read_snapshot(spark, folders).collect()]
+    assert got == expected
