@@ -51,6 +51,22 @@ def rule_report(statuses: DataFrame) -> DataFrame:
                     F.try_divide(F.col("failing").cast("double"), F.col("total")).alias("share")))
 
 
+def rule_report_from_quarantine(quarantine: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The rule report counted from a stored quarantine, which holds every row breaking
+    a row-level rule with the rules it breaks. Only ``id`` is read from ``statuses``
+    (for the totals), so the rules are not evaluated a second time."""
+    spark = statuses.sparkSession
+    rules = spark.createDataFrame([(name,) for name in ROW_RULE_NAMES], "rule string")
+    failing = (quarantine.select(F.explode("broken_rules").alias("rule"))
+               .groupBy("rule").agg(F.count(F.lit(1)).alias("failing")))
+    totals = statuses.agg(F.count(F.lit(1)).alias("total"), F.count_distinct("id").alias("distinct_ids")).first()
+    redelivered = spark.createDataFrame([(REDELIVERED, totals.total - totals.distinct_ids)], "rule string, failing bigint")
+    per_rule = (rules.join(failing, "rule", "left").select("rule", F.coalesce("failing", F.lit(0)).alias("failing"))
+                .unionByName(redelivered))
+    share = F.try_divide(F.col("failing").cast("double"), F.lit(totals.total).cast("double"))
+    return per_rule.select("rule", F.col("failing").cast("bigint").alias("failing"), share.alias("share"))
+
+
 def rule_quarantine(statuses: DataFrame) -> DataFrame:
     """Rows that break at least one row-level rule, with the names of those rules."""
     cols = [c for c in statuses.columns] + ["broken_rules"]

@@ -104,8 +104,8 @@ def validate_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """The rule report, with rows breaking a row-level rule written to a quarantine."""
     t = Tables(spark, folder)
     out = session.run_folder(spark, "validate_statuses")
-    write_parquet(quality.rule_quarantine(t.raw_statuses), out + "/quarantine")
-    return write_parquet(quality.rule_report(t.raw_statuses), out + "/report")
+    quarantine = write_parquet(quality.rule_quarantine(t.raw_statuses), out + "/quarantine")
+    return write_parquet(quality.rule_report_from_quarantine(quarantine, t.raw_statuses), out + "/report")
 
 
 def dedupe_statuses(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,3 +117,11 @@ def test_dedupe_job_keeps_one_copy_per_id(spark, sf001):
         assert (r.id, r.created_at, r.lang, r.user_id, r.full_text) in rows
         times = [t[1] for t in rows if t[1] is not None]
         assert r.created_at == (max(times) if times else None)
+
+
+def test_report_from_quarantine_equals_one_pass_report(spark, sf001):
+    from geotrends.sources.tables import read_table
+    raw = read_table(spark, sf001, "raw_statuses")
+    one_pass = sorted(map(tuple, quality.rule_report(raw).collect()))
+    stored = sorted(map(tuple, quality.rule_report_from_quarantine(quality.rule_quarantine(raw), raw).collect()))
+    assert one_pass == stored
