@@ -51,7 +51,21 @@ class PostStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.version = 0
+        self.version = self._latest_version()
+
+    def _latest_version(self) -> int:
+        """The newest version already in the folder (0 when there is none), listed through
+        Hadoop's file system API so shared stores work as well as local ones."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return 0
+        versions = [int(s.getPath().getName()[1:]) for s in fs.listStatus(path)
+                    if s.isDirectory() and s.getPath().getName().startswith("v")
+                    and s.getPath().getName()[1:].isdigit()
+                    and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+        return max(versions, default=0)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:06d}"

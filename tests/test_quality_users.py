@@ -125,3 +125,17 @@ def test_report_from_quarantine_equals_one_pass_report(spark, sf001):
     one_pass = sorted(map(tuple, quality.rule_report(raw).collect()))
     stored = sorted(map(tuple, quality.rule_report_from_quarantine(quality.rule_quarantine(raw), raw).collect()))
     assert one_pass == stored
+
+
+def test_post_store_reopens_at_its_newest_version(spark, sf0001, scratch):
+    from geotrends.plans.archive import PostStore
+    from geotrends.sources.tables import read_table
+    envelopes = read_table(spark, sf0001, "post_archive")
+    first = PostStore(spark, scratch + "/store")
+    first.merge(envelopes)
+    before = sorted(map(tuple, first.posts().collect()), key=repr)
+    again = PostStore(spark, scratch + "/store")
+    assert again.version == 1
+    again.merge(envelopes)
+    assert again.version == 2
+    assert sorted(map(tuple, again.posts().collect()), key=repr) == before
