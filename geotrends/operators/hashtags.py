@@ -28,6 +28,15 @@ def hourly_hashtag_counts(statuses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("statuses")))
 
 
+def hourly_top_hashtags(statuses: DataFrame, k: int = 10) -> DataFrame:
+    """Per creation hour, the ``k`` hashtags with most occurrences (ties by tag): the
+    trending chart over time. Ranks are taken over the hourly counts, whose groups are
+    hours, so no group is larger than one hour's hashtags."""
+    counts = hourly_hashtag_counts(statuses).select("hour", "hashtag", "occurrences")
+    return ranked_within(counts, "hour", [F.desc("occurrences"), F.asc("hashtag")], k).select(
+        "hour", "rank", "hashtag", "occurrences")
+
+
 def tag_pairs(tags: F.Column) -> F.Column:
     """Every unordered pair of different tags of one status, as ``(tag_a, tag_b)`` with
     ``tag_a < tag_b``. A tag repeated in the status pairs only with others."""

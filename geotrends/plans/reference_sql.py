@@ -132,6 +132,13 @@ SELECT hour, hashtag, count(*) AS occurrences, count(DISTINCT id) AS statuses
 FROM (SELECT date_trunc('hour', {_UTC}) AS hour, id, unnest({_HASHTAGS}) AS hashtag FROM s WHERE created_at IS NOT NULL)
 GROUP BY hour, hashtag"""
 
+HOURLY_TOP_HASHTAGS = f"""WITH {_STATUSES[1:]},
+n AS (SELECT hour, hashtag, count(*) AS occurrences
+      FROM (SELECT date_trunc('hour', {_UTC}) AS hour, unnest({_HASHTAGS}) AS hashtag FROM s WHERE created_at IS NOT NULL)
+      GROUP BY hour, hashtag),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY occurrences DESC, hashtag) AS rank FROM n)
+SELECT hour, CAST(rank AS INTEGER) AS rank, hashtag, occurrences FROM r WHERE rank <= 10"""
+
 HASHTAG_COOCCURRENCE = f"""WITH {_STATUSES[1:]},
 rt AS (SELECT id, rn, unnest(list_distinct(tags)) AS tag
        FROM (SELECT id, row_number() OVER () AS rn, {_HASHTAGS} AS tags FROM s))
@@ -346,6 +353,7 @@ ALL = {
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
     "hourly_hashtag_counts": HOURLY_HASHTAG_COUNTS,
     "hashtag_cooccurrence": HASHTAG_COOCCURRENCE,
+    "hourly_top_hashtags": HOURLY_TOP_HASHTAGS,
     "mention_counts": MENTION_COUNTS,
     "user_activity": USER_ACTIVITY,
     "user_name_changes": USER_NAME_CHANGES,

@@ -123,6 +123,10 @@ def hourly_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.hourly_hashtag_counts(Tables(spark, folder).raw_statuses)
 
 
+def hourly_top_hashtags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return hashtags.hourly_top_hashtags(Tables(spark, folder).raw_statuses, k)
+
+
 def hashtag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.hashtag_cooccurrence(Tables(spark, folder).raw_statuses)
 
