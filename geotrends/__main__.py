@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m geotrends JOB FOLDER [--out PATH] [--show N]
+    python -m geotrends JOB FOLDER [--out PATH] [--show N]
     python -m geotrends --list
+    spark-submit --py-files geotrends.zip geotrends/__main__.py JOB FOLDER --out PATH
 
 ``FOLDER`` holds the tables as ``<name>.parquet``. With ``--out`` the result is written
 as Parquet to a new folder; otherwise its first rows are shown.
