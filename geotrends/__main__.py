@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
-    spark = SparkSession.builder.appName(f"geotrends-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"geotrends-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = jobs[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
