@@ -98,18 +98,27 @@ def centre_outliers(clustered: DataFrame, factor: float = 3.0) -> DataFrame:
 
 def cost_curve(points: DataFrame, ks: list[int], seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
                spark: SparkSession | None = None, concurrent_fits: int = 4) -> DataFrame:
-    """Fit k-means for each ``k`` and report the training cost, to choose a region count.
+    """Fit k-means for each ``k`` and report the training cost and the silhouette, to
+    choose a region count: cost always falls with k, the silhouette peaks where the
+    regions are best separated.
 
     The points are persisted once and shared by all fits; up to ``concurrent_fits``
     fits run as concurrent Spark jobs, so small fits do not leave the cluster idle.
+    MLlib's silhouette is computed from per-cluster aggregates in one distributed pass.
     """
+    from pyspark.ml.evaluation import ClusteringEvaluator
     from concurrent.futures import ThreadPoolExecutor
 
     data = assemble(points.select("lon", "lat")).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def fit(k: int) -> tuple[int, int, float]:
+    evaluator = ClusteringEvaluator(featuresCol=FEATURES, predictionCol="prediction",
+                                    distanceMeasure="squaredEuclidean")
+
+    def fit(k: int) -> tuple[int, int, float, float | None]:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=FEATURES).fit(data)
-        return int(k), len(model.clusterCenters()), float(model.summary.trainingCost)
+        centres = len(model.clusterCenters())
+        silhouette = float(evaluator.evaluate(model.transform(data))) if centres > 1 else None
+        return int(k), centres, float(model.summary.trainingCost), silhouette
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
@@ -117,6 +126,7 @@ def cost_curve(points: DataFrame, ks: list[int], seed: int = 1, max_iter: int =
     finally:
         data.unpersist()
     spark = spark or points.sparkSession
-    curve = spark.createDataFrame(rows, "k int, centres int, cost double")
+    curve = spark.createDataFrame(rows, "k int, centres int, cost double, silhouette double")
     prev = F.lag("cost").over(Window.orderBy("k"))
-    return curve.select("k", "centres", "cost", (F.lit(1.0) - F.col("cost") / prev).alias("relative_gain"))
+    return curve.select("k", "centres", "cost", (F.lit(1.0) - F.col("cost") / prev).alias("relative_gain"),
+                        "silhouette")

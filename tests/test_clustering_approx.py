@@ -38,6 +38,7 @@ def test_fitted_flagship_assigns_each_post_to_its_nearest_centre(spark, sf0001):
 def test_cost_curve_falls(spark, sf0001):
     curve = regions.choose_cluster_count(spark, sf0001, ks=(2, 4, 8)).collect()
     assert [r.k for r in curve] == [2, 4, 8] and curve[0].cost >= curve[-1].cost
+    assert all(-1.0 <= r.silhouette <= 1.0 for r in curve)
 
 
 def test_approx_distinct_users_within_bound(spark, sf001):
