@@ -123,3 +123,15 @@ def test_topic_mix_is_a_distribution_per_cluster(spark, sf0001):
         assert sorted(r.topic for r in v) == [0, 1, 2, 3]
     stops = {r.word for r in read_table(spark, sf0001, "stop_words").collect()}
     assert all(r.top_terms and not set(r.top_terms) & stops for r in got)
+
+
+@pytest.mark.parametrize("job, hot_key", [(statuses.user_bursts, "user_id"),
+                                          (regions.regional_top_words_fused, "cluster")])
+def test_row_windows_are_cut_into_ranges(spark, sf0001, job, hot_key):
+    """Rows are ordered per (hot key, range); windows over the hot key alone only run on
+    the summary with one row per (hot key, range)."""
+    import re
+    plan = plan_text(job(spark, sf0001))
+    specs = [[k.split("#")[0].strip() for k in spec.split(",") if k.strip()]
+             for spec in re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)]
+    assert [hot_key, "bucket"] in specs
