@@ -16,21 +16,24 @@ def best_cluster(candidates: DataFrame, legend_words: DataFrame, stop_words: lis
     ``legend_words`` holds ``(cluster, word)``. The score of a cluster is the number of
     the candidate's distinct non-stop words among its legend words; the best cluster
     wins, ties to the lower id; with no shared word the cluster is null and the score 0.
-    Identical candidate rows (redeliveries) are scored once and repeated at the end.
-    The legend is broadcast when it is measured to be small; otherwise it is joined
-    by word with a shuffle.
+    Identical candidates (redeliveries) are scored once per distinct ``(id, full_text)``
+    and the result is joined back to every candidate row, so a group of copies holding
+    a large share of all rows is a skewed join partition (split by adaptive execution),
+    never one oversized value. The legend is broadcast when it is measured to be small;
+    otherwise it is joined by word with a shuffle.
     """
-    keyed = candidates.groupBy("id", "full_text").agg(F.count(F.lit(1)).alias("copies"))
+    keys = candidates.select("id", "full_text").distinct()
     words = F.array_distinct(F.filter(text.cleaned_words(text.clean_text("full_text")),
                                       lambda w: text.not_stop_word(w, stop_words)))
-    exploded = keyed.select("id", "full_text", "copies", F.explode_outer(words).alias("word"))
+    exploded = keys.select("id", "full_text", F.explode_outer(words).alias("word"))
     small = legend_words.limit(LEGEND_BROADCAST_ROWS + 1).count() <= LEGEND_BROADCAST_ROWS
     legend = F.broadcast(legend_words) if small else legend_words
     matched = exploded.join(legend, "word", "left")
-    scores = (matched.groupBy("id", "full_text", "copies", "cluster")
-              .agg(F.count("cluster").alias("score")))
-    best = (scores.groupBy("id", "full_text", "copies")
-            .agg(F.max(F.when(F.col("score") > 0, F.struct("score", (-F.col("cluster")).alias("neg")))).alias("b")))
-    row = F.struct(F.col("id"), (-F.col("b.neg")).cast("int").alias("cluster"),
-                   F.coalesce(F.col("b.score"), F.lit(0)).cast("int").alias("score"))
-    return best.select(F.explode(F.array_repeat(row, F.col("copies").cast("int"))).alias("r")).select("r.*")
+    scores = matched.groupBy("id", "full_text", "cluster").agg(F.count("cluster").alias("score"))
+    best = (scores.groupBy("id", "full_text")
+            .agg(F.max(F.when(F.col("score") > 0, F.struct("score", (-F.col("cluster")).alias("neg")))).alias("b"))
+            .select(F.col("id").alias("k_id"), F.col("full_text").alias("k_text"), "b"))
+    rows = candidates.select("id", "full_text")
+    joined = rows.join(best, rows.id.eqNullSafe(best.k_id) & rows.full_text.eqNullSafe(best.k_text), "left")
+    return joined.select("id", (-F.col("b.neg")).cast("int").alias("cluster"),
+                         F.coalesce(F.col("b.score"), F.lit(0)).cast("int").alias("score"))
