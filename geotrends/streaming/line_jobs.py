@@ -14,7 +14,7 @@ from geotrends.plans.common import Tables
 from geotrends.sources import sinks
 from geotrends.sources.schemas import PARSED_STATUS
 from geotrends.sources.tables import stream_table
-from geotrends.streaming.runner import StreamFolders, per_batch, read_latest, run, write_updates
+from geotrends.streaming.runner import StreamFolders, per_batch, read_latest, read_output, run, write_updates
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def archive_language_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw JSON lines of English statuses, archived per micro-batch and read back."""
     folders = StreamFolders(spark, "archive_language_stream")
     start_language_archive(_lines(spark, folder), folders)
-    return spark.read.schema("value string, batch_id long").text(folders.out("archive")).select("value")
+    return read_output(spark, folders.out("archive"), "value string, batch_id long", "text").select("value")
 
 
 # Parsing with a quarantine ----------------------------------------------------------
@@ -58,12 +58,11 @@ def start_parse(line_stream: DataFrame, folders: StreamFolders, available_now: b
 
 def read_parsed(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     schema = T.StructType(PARSED_STATUS.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(folders.out("statuses")).drop("batch_id")
+    return read_output(spark, folders.out("statuses"), schema).drop("batch_id")
 
 
 def read_quarantine(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return spark.read.schema("line_id long, value string, batch_id long").parquet(
-        folders.out("quarantine")).drop("batch_id")
+    return read_output(spark, folders.out("quarantine"), "line_id long, value string, batch_id long").drop("batch_id")
 
 
 def stream_parse_status_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +176,7 @@ def start_dedupe(line_stream: DataFrame, folders: StreamFolders, available_now:
 def stream_dedupe_statuses(spark: SparkSession, folder: str) -> DataFrame:
     folders = StreamFolders(spark, "stream_dedupe_statuses")
     start_dedupe(_lines(spark, folder), folders)
-    return spark.read.schema(FIRST_ARRIVAL).parquet(folders.out("first_arrivals"))
+    return read_output(spark, folders.out("first_arrivals"), FIRST_ARRIVAL)
 
 
 # Keyword alerts ----------------------------------------------------------------------
@@ -205,7 +204,7 @@ def stream_keyword_alerts(spark: SparkSession, folder: str, set_name: str = "rel
     t = Tables(spark, folder)
     folders = StreamFolders(spark, "stream_keyword_alerts")
     start_alerts(_lines(spark, folder), t.terms(set_name, lowercase=True), folders)
-    return spark.read.schema("line_id long, id long, created_at timestamp, matched_terms array<string>").parquet(
-        folders.out("alerts"))
+    return read_output(spark, folders.out("alerts"),
+                       "line_id long, id long, created_at timestamp, matched_terms array<string>")
 
 

@@ -60,6 +60,21 @@ def per_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int]
     return handle
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's file system API (local or shared)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """A stream's stored output, or an empty table of ``schema`` when no batch has
+    written anything yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 def write_updates(batch: DataFrame, folder: str, batch_id: int) -> None:
     """Store the rows an update-mode aggregation emitted in this batch, by batch id."""
     batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
@@ -68,7 +83,7 @@ def write_updates(batch: DataFrame, folder: str, batch_id: int) -> None:
 def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The newest row of each key over all stored batches: the current aggregate table."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(folder)
+    rows = read_output(spark, folder, full)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), "batch_id").alias("v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("v")[c].alias(c) for c in values])

@@ -10,8 +10,9 @@ from geotrends.operators import ingest
 from geotrends.operators.clustering import assign_clusters
 from geotrends.plans.common import Tables
 
-from geotrends.sources.tables import read_json_posts, stream_table
-from geotrends.streaming.runner import StreamFolders, read_latest, run, write_updates
+from geotrends.sources.schemas import POST
+from geotrends.sources.tables import stream_table
+from geotrends.streaming.runner import StreamFolders, read_latest, read_output, run, write_updates
 
 
 def start_ingest(status_stream: DataFrame, keywords: list[str], folders: StreamFolders,
@@ -29,7 +30,7 @@ def ingest_posts_stream(spark: SparkSession, folder: str, set_name: str = "defau
     t = Tables(spark, folder)
     folders = StreamFolders(spark, "ingest_posts_stream")
     start_ingest(stream_table(spark, folder, "raw_statuses"), t.terms(set_name), folders)
-    return read_json_posts(spark, folders.out("posts"))
+    return read_output(spark, folders.out("posts"), POST, "json")
 
 
 REGION_COUNTS = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("statuses", T.LongType())])

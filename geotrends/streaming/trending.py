@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from geotrends.operators import lines
 from geotrends.sources import sinks
 from geotrends.sources.tables import stream_table
-from geotrends.streaming.runner import StreamFolders, per_batch, read_latest, run, write_updates
+from geotrends.streaming.runner import StreamFolders, per_batch, read_latest, read_output, run, write_updates
 
 TERM_COUNTS = T.StructType([T.StructField("term", T.StringType()), T.StructField("term_count", T.LongType())])
 
@@ -83,7 +83,7 @@ def start_trending(line_stream: DataFrame, folders: StreamFolders, k: int = 10,
 
 def read_snapshot(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The published top-k as ``(rank, term, term_count)``."""
-    snap = spark.read.parquet(folders.out("snapshot"))
+    snap = read_output(spark, folders.out("snapshot"), "labels array<string>, counts array<bigint>")
     return (snap.select(F.posexplode(F.arrays_zip("labels", "counts")).alias("pos", "x"))
             .select((F.col("pos") + 1).cast("int").alias("rank"), F.col("x.labels").alias("term"),
                     F.col("x.counts").cast("bigint").alias("term_count")))

@@ -208,3 +208,15 @@ def test_top_k_over_many_batches_matches_a_full_count(spark, scratch):
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     got = [(r.term, r.term_count) for r in trending.read_snapshot(spark, folders).collect()]
     assert got == expected
+
+
+def test_streams_without_input_read_back_empty(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    counts = StreamFolders(spark, "t", base=os.path.join(scratch, "counts"))
+    parse = StreamFolders(spark, "t", base=os.path.join(scratch, "parse"))
+    trending.start_trending(stream_folder(spark, landing, STATUS_LINE), counts, keep_all_counts=True)
+    line_jobs.start_parse(stream_folder(spark, landing, STATUS_LINE), parse)
+    assert trending.read_snapshot(spark, counts).count() == 0
+    assert trending.read_all_counts(spark, counts).count() == 0
+    assert line_jobs.read_parsed(spark, parse).count() == 0
