@@ -445,6 +445,14 @@ FROM (SELECT date_trunc('hour', created_at) AS window_start,
       FROM ps WHERE created_at IS NOT NULL)
 GROUP BY 1, 2"""
 
+STREAM_TRENDING_WINDOWS = f"""WITH {_PARSED[1:]},
+n AS (SELECT date_trunc('hour', created_at) AS window_start, hashtag, count(*) AS occurrences
+      FROM (SELECT created_at, unnest(regexp_extract_all({_clean('full_text')}, '(^| )(#[^ ]+)', 2)) AS hashtag
+            FROM ps WHERE created_at IS NOT NULL)
+      GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY occurrences DESC, hashtag) AS rank FROM n)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, hashtag, occurrences FROM r WHERE rank <= 10"""
+
 ARCHIVE_LANGUAGE_STREAM = """
 SELECT value FROM status_lines
 WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.lang') = 'VARCHAR'
@@ -482,6 +490,7 @@ ALL.update({
     "stream_dedupe_statuses": STREAM_DEDUPE_STATUSES,
     "stream_keyword_alerts": STREAM_KEYWORD_ALERTS,
     "stream_hashtag_windows": STREAM_HASHTAG_WINDOWS,
+    "stream_trending_windows": STREAM_TRENDING_WINDOWS,
     "archive_language_stream": ARCHIVE_LANGUAGE_STREAM,
     "trending_hashtags": TRENDING_HASHTAGS,
     "stream_region_counts": STREAM_REGION_COUNTS,

@@ -10,6 +10,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from geotrends import session
 from geotrends.functions import text
 from geotrends.operators import ingest, lines
+from geotrends.operators.hashtags import ranked_within
 from geotrends.plans.common import Tables
 from geotrends.sources import sinks
 from geotrends.sources.schemas import PARSED_STATUS
@@ -108,6 +109,17 @@ def stream_hashtag_windows(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, folders.out("updates"), WINDOW_COUNTS, ["window_start", "hashtag"])
 
 
+def stream_trending_windows(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of each one-hour event-time window of the line
+    stream (ties by tag), ranked over the window table the stream keeps up to date.
+    Each window is one group, so no group grows beyond one hour's hashtags."""
+    folders = StreamFolders(spark, "stream_trending_windows")
+    start_hashtag_windows(_lines(spark, folder), folders)
+    windows = read_latest(spark, folders.out("updates"), WINDOW_COUNTS, ["window_start", "hashtag"])
+    return ranked_within(windows, "window_start", [F.desc("occurrences"), F.asc("hashtag")], k).select(
+        "window_start", "rank", "hashtag", "occurrences")
+
+
 # Running counts per language ---------------------------------------------------------
 
 LANGUAGE_COUNTS = T.StructType([T.StructField("lang", T.StringType()), T.StructField("lines", T.LongType())])

@@ -34,7 +34,7 @@ JOBS = {
     "late_lines": lines.late_lines,
     **{name: getattr(line_jobs, name) for name in [
         "stream_parse_status_lines", "stream_language_counts", "stream_dedupe_statuses", "stream_keyword_alerts",
-        "stream_hashtag_windows", "archive_language_stream"]},
+        "stream_hashtag_windows", "stream_trending_windows", "archive_language_stream"]},
 }
 
 
