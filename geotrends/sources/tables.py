@@ -24,6 +24,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def read_files(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None,
+               **options: str) -> DataFrame:
+    """Read files of any format Spark knows (``parquet``, ``json`` lines, ``text``, ...)
+    as a distributed table, with a declared schema when one is given."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream: files arriving in ``folder`` are new input.

@@ -60,6 +60,25 @@ def per_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int]
     return handle
 
 
+def each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+               processing_time: str | None = None) -> StreamingQuery:
+    """Apply ``fn(batch, batch_id)`` to every micro-batch of ``stream``.
+
+    With ``processing_time`` (for example ``"2 seconds"``) the query keeps running and
+    starts a batch at that interval; without it, it processes what is available and
+    stops. ``fn`` should replace its output for ``batch_id``, so a replay is harmless.
+    """
+    writer = stream.writeStream.foreachBatch(per_batch(fn))
+    return run(writer, checkpoint, available_now=processing_time is None, processing_time=processing_time)
+
+
+def preview_batches(stream: DataFrame, checkpoint: str, rows: int = 20,
+                    processing_time: str | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of each micro-batch on the driver's console."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+    return run(writer, checkpoint, available_now=processing_time is None, processing_time=processing_time)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API (local or shared)."""
     jvm = spark.sparkContext._jvm

@@ -220,3 +220,18 @@ def test_streams_without_input_read_back_empty(spark, scratch):
     assert trending.read_snapshot(spark, counts).count() == 0
     assert trending.read_all_counts(spark, counts).count() == 0
     assert line_jobs.read_parsed(spark, parse).count() == 0
+
+
+def test_each_batch_and_console_preview(spark, scratch):
+    from geotrends.sources import sinks
+    from geotrends.sources.tables import read_files
+    from geotrends.streaming.runner import each_batch, preview_batches
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    land(spark, landing, line_rows([status_line(1, "a"), "plain"]))
+    each_batch(stream_folder(spark, landing, STATUS_LINE),
+               lambda batch, batch_id: sinks.write_batch_text(batch, out, batch_id), os.path.join(scratch, "c1"))
+    assert sorted(r.value for r in read_files(spark, out, "text", "value string, batch_id long").collect()) == \
+        sorted([status_line(1, "a"), "plain"])
+    query = preview_batches(stream_folder(spark, landing, STATUS_LINE), os.path.join(scratch, "c2"), rows=1)
+    assert query.lastProgress["numInputRows"] == 2
