@@ -13,10 +13,14 @@ def spread(df: DataFrame) -> DataFrame:
     stored as a single row group would otherwise run all the text work fused into its
     scan stage in one or two tasks; a round-robin spread lets every core take part.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without a local context (Spark Connect) expose no partition count;
+        # the input is then left as scanned.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def explode_items(arr: Column, name: str) -> tuple[Column, Column]:
