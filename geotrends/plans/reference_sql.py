@@ -123,6 +123,14 @@ SELECT place.full_name AS place_name, place.country_code AS country_code, count(
   count(DISTINCT id) AS distinct_ids, count(DISTINCT "user".id) AS distinct_users
 FROM raw_statuses WHERE place IS NOT NULL AND place.full_name IS NOT NULL GROUP BY 1, 2"""
 
+# Copies resolve to the latest creation time (nulls last), then to the greatest
+# remaining values, as the job's struct maximum orders them (nulls lowest).
+DEDUPE_STATUSES = f"""WITH {_STATUSES[1:]},
+r AS (SELECT id, {_UTC} AS created_at, lang, user_id, full_text, count(*) OVER (PARTITION BY id) AS copies,
+        row_number() OVER (PARTITION BY id ORDER BY created_at IS NOT NULL DESC, created_at DESC,
+          lang DESC NULLS LAST, user_id DESC NULLS LAST, full_text DESC NULLS LAST) AS k FROM s)
+SELECT id, created_at, lang, user_id, full_text, copies FROM r WHERE k = 1"""
+
 DUPLICATE_DELIVERIES = """
 SELECT id, count(*) AS copies, count(DISTINCT r) = 1 AS identical
 FROM (SELECT id, raw_statuses AS r FROM raw_statuses) GROUP BY id HAVING count(*) >= 2"""
@@ -351,6 +359,7 @@ ALL = {
     "text_length_stats": TEXT_LENGTH_STATS,
     "place_counts": PLACE_COUNTS,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "dedupe_statuses": DEDUPE_STATUSES,
     "hourly_hashtag_counts": HOURLY_HASHTAG_COUNTS,
     "hashtag_cooccurrence": HASHTAG_COOCCURRENCE,
     "hourly_top_hashtags": HOURLY_TOP_HASHTAGS,
