@@ -36,9 +36,10 @@ def word_counts(words: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def ranked_word_counts(counts: DataFrame) -> DataFrame:
     """Add ``word_rank`` = 1 + the number of words in the cluster with a higher count.
 
-    The histogram ``(cluster, word_count) -> words`` is small (at most the distinct
-    counts of each cluster), so the running total over it is cheap, and it is joined
-    back on ``(cluster, word_count)``.
+    The histogram ``(cluster, word_count) -> words`` is small: a cluster with N words
+    has at most about sqrt(2N) distinct counts. The running total over it is cheap, and
+    it is joined back on ``(cluster, word_count)``; adaptive execution measures it and
+    broadcasts it, so the many words sharing a low count are not gathered in one task.
     """
     hist = counts.groupBy("cluster", "word_count").agg(F.count(F.lit(1)).alias("n"))
     higher = F.sum("n").over(Window.partitionBy("cluster").orderBy(F.desc("word_count"))
