@@ -1,17 +1,18 @@
 """Parsing of raw JSON status lines into typed columns.
 
-A line is a status when it parses as a JSON object whose top-level ``id`` is an
+A line is a status when it parses as one JSON object whose top-level ``id`` is an
 integer. Parsing is strict JSON: single quotes and NaN literals are refused, and a
-line cut off mid-object yields no fields at all.
+line that is cut off mid-object or goes on after the object yields no fields at all.
+A field of another type than the declared one is null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotrends.functions.text import full_text
-from geotrends.sources.schemas import STATUS_JSON
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
@@ -20,16 +21,33 @@ _ISO_SECOND = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
-def parse_status(value: Column | str = "value") -> Column:
-    """The line parsed as a status object; all fields null when it is not JSON."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, STATUS_JSON, JSON_OPTIONS)
+def _loose(kind: T.DataType) -> T.DataType:
+    """The type to parse with: strings as variants, which keep what the JSON type was."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in kind])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-def json_field(value: Column | str, field: str) -> Column:
-    """One top-level string field of a JSON line; null for bad JSON or a missing field."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, f"`{field}` string", JSON_OPTIONS)[field]
+def _strict(value: Column, kind: T.DataType) -> Column:
+    """A loosely parsed value in its declared type; strings only where the JSON had a string."""
+    if isinstance(kind, T.StructType):
+        fields = [_strict(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
+
+
+def parsed_object(value: str, schema: T.StructType) -> Column:
+    """An array of one struct: the line parsed as a JSON object, null when it is not exactly one.
+
+    The line is parsed as the only element of an array, which refuses anything after the
+    object. Exploding the result (``explode_outer``) lets several columns and filters share
+    one parse.
+    """
+    wrapped = F.concat(F.lit("["), F.col(value), F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(_loose(schema)), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, _strict(found[0], schema)))
 
 
 def iso_timestamp(text: Column) -> Column:

@@ -7,7 +7,6 @@ Java's ``\\s`` covers fewer, so the class is spelled out.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -130,8 +129,8 @@ def contains_any(text: Column | str, terms: list[str]) -> Column:
     distinct = sorted(set(terms))
     if not distinct:
         return F.lit(False)
-    hit = reduce(lambda a, b: a | b, [t.contains(F.lit(term)) for term in distinct])
-    return F.coalesce(hit, F.lit(False))
+    # One literal array instead of a chain of conditions, whose depth would follow the list.
+    return F.coalesce(F.exists(F.array(*map(F.lit, distinct)), lambda term: F.contains(t, term)), F.lit(False))
 
 
 def matching_terms(text: Column | str, terms: list[str]) -> Column:

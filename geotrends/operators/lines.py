@@ -7,17 +7,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotrends.functions import status_json, text
 from geotrends.operators.layout import explode_items
-from geotrends.sources.schemas import PARSED_STATUS
+from geotrends.sources.schemas import PARSED_STATUS, STATUS_JSON
 
 PARSED_COLUMNS = [f.name for f in PARSED_STATUS.fields]
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
     """Add ``_s``, the line parsed as a status object."""
-    return lines.withColumn("_s", status_json.parse_status("value"))
+    return lines.select("*", F.explode_outer(status_json.parsed_object("value", STATUS_JSON)).alias("_s"))
+
+
+def with_field(lines: DataFrame, field: str) -> DataFrame:
+    """Add ``_field``, a top-level string field of the line; null for anything else."""
+    schema = T.StructType([T.StructField(field, T.StringType())])
+    parsed = lines.select("*", F.explode_outer(status_json.parsed_object("value", schema)).alias("_object"))
+    return parsed.withColumn("_field", F.col("_object")[field]).drop("_object")
 
 
 def is_status() -> F.Column:
@@ -40,7 +48,7 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def english_lines(lines: DataFrame, lang: str = "en") -> DataFrame:
     """Lines that are JSON objects whose top-level ``lang`` is exactly ``lang``, unchanged."""
-    return lines.where(F.coalesce(status_json.json_field("value", "lang") == F.lit(lang), F.lit(False)))
+    return with_field(lines, "lang").where(F.col("_field") == lang).select(*lines.columns)
 
 
 def late_lines(lines: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -55,9 +63,8 @@ def late_lines(lines: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 def line_text_tokens(lines: DataFrame) -> DataFrame:
     """``term`` rows: the tokens of the ``text`` of JSON lines, split at line breaks and
     single spaces, empty tokens and case kept. Lines without a string text are skipped."""
-    txt = status_json.json_field("value", "text")
     term, keep = explode_items(text.line_tokens("text"), "term")
-    return lines.select(txt.alias("text")).where(F.col("text").isNotNull()).select(term).where(keep)
+    return with_field(lines, "text").select(F.col("_field").alias("text")).where(F.col("text").isNotNull()).select(term).where(keep)
 
 
 def line_hashtags(parsed: DataFrame) -> DataFrame:

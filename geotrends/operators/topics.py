@@ -12,7 +12,7 @@ from geotrends.functions import text
 
 
 def cluster_topic_mix(clustered: DataFrame, stop_words: list[str], topics: int = 8, seed: int = 1,
-                      vocab_size: int = 1 << 16, min_df: float = 2.0, max_iter: int = 10,
+                      vocab_size: int = 1 << 16, min_df: float = 1.0, max_iter: int = 10,
                       top_terms: int = 5) -> DataFrame:
     """Per (cluster, topic): the mean topic weight of the cluster's posts and the topic's
     top terms.
@@ -28,6 +28,8 @@ def cluster_topic_mix(clustered: DataFrame, stop_words: list[str], topics: int =
     tf = vectorizer.transform(docs)
     model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="tf").fit(tf)
     mix = model.transform(tf).select("cluster", vector_to_array("topicDistribution").alias("mix"))
+    # A post whose words all lie outside the vocabulary has no topics and says nothing about its cluster.
+    mix = mix.where(F.exists("mix", lambda w: w > 0))
     weights = (mix.select("cluster", F.posexplode("mix").alias("topic", "w"))
                .groupBy("cluster", "topic").agg(F.avg("w").alias("weight")))
     vocabulary = vectorizer.vocabulary

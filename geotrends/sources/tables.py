@@ -36,15 +36,26 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream: files arriving in ``folder`` are new input.
+    """Read table ``name`` as a stream.
 
-    The table may be one Parquet file (``<name>.parquet``) or a folder of files with
-    that name; both are picked up through a file-name filter on ``folder``.
+    A table stored as a folder of part files is streamed from that folder, and files that
+    arrive in it are new input. A stream cannot start from a single file, so a table in one
+    file is read through its parent folder and its exact name.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system that Spark reads, is a folder; it must exist."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.sc().hadoopConfiguration())
+    return files.getFileStatus(location).isDirectory()
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",

@@ -7,7 +7,6 @@ lives in the checkpoint, so a restarted query continues the same totals.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,12 +33,15 @@ def top_terms(counts: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("term_count"), F.asc("term")).limit(k)
 
 
-def previous_top(spark: SparkSession, snapshot: str) -> list[tuple[str, int]]:
-    """The last published top-k as ``(term, count)`` pairs; empty before the first batch."""
-    try:
-        row = spark.read.parquet(snapshot).first()
-    except AnalysisException:
+def previous_top(spark: SparkSession, tops: str, batch_id: int) -> list[tuple[str, int]]:
+    """The top-k after the batch before ``batch_id`` as ``(term, count)`` pairs.
+
+    It is empty before the first batch. A missing table of an earlier batch is an error, as
+    terms that did not change since would be lost.
+    """
+    if batch_id == 0:
         return []
+    row = spark.read.parquet(f"{tops}/batch_id={batch_id - 1}").first()
     return [] if row is None else list(zip(row.labels, row.counts))
 
 
@@ -64,15 +66,19 @@ def start_trending(line_stream: DataFrame, folders: StreamFolders, k: int = 10,
     table (one row of aligned ``labels`` and ``counts`` arrays in rank order).
 
     Each batch handles only the terms it changed, plus the ``k`` last published, so its
-    cost does not grow with the vocabulary. Replaying a batch gives the same snapshot.
+    cost does not grow with the vocabulary. The top of every batch is kept under its batch id
+    and the next one starts from it, so a batch that is run again gives the same snapshot,
+    also when the snapshot was being overwritten as it failed.
     With ``keep_all_counts`` the changed counts are also stored by batch id, from which
     :func:`read_all_counts` rebuilds the full table.
     """
-    snapshot, updates = folders.out("snapshot"), folders.out("count_updates")
+    snapshot, tops, updates = folders.out("snapshot"), folders.out("tops"), folders.out("count_updates")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top = merged_top(batch, previous_top(batch.sparkSession, snapshot), k)
-        sinks.overwrite_snapshot(sinks.chart_series(top), snapshot)
+        spark = batch.sparkSession
+        top = merged_top(batch, previous_top(spark, tops, batch_id), k)
+        sinks.write_batch_parquet(sinks.chart_series(top), tops, batch_id)
+        sinks.overwrite_snapshot(spark.read.parquet(f"{tops}/batch_id={batch_id}"), snapshot)
         if keep_all_counts:
             write_updates(batch, updates, batch_id)
 
