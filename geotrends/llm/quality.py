@@ -26,7 +26,8 @@ FEATURES = WORD_FEATURES + STATISTICS * LEVELS
 RANK = 4
 # The model is fitted on at most this many labelled texts, chosen by a hash of their id.
 TRAINING_ROWS = 12_000
-EPOCHS = 12
+# Passes over the rows, more if they make too few steps.
+EPOCHS, BATCH, LEAST_STEPS = 12, 256, 400
 THRESHOLD = 0.3
 
 CAPITALS, DIGITS, MARKS, FEEDS = 0, 1, 2, 3
@@ -88,8 +89,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 7) -> dict[s
     first = {name: np.zeros_like(part) for name, part in model.items()}
     second = {name: np.zeros_like(part) for name, part in model.items()}
     step = 0
-    for _ in range(EPOCHS if rows else 0):
-        for chosen in np.array_split(random.permutation(len(rows)), -(-len(rows) // 256)):
+    batches = -(-len(rows) // BATCH)
+    for _ in range(max(EPOCHS, -(-LEAST_STEPS // batches)) if rows else 0):
+        for chosen in np.array_split(random.permutation(len(rows)), batches):
             feature = np.concatenate([rows[i][0] for i in chosen])
             value = np.concatenate([rows[i][1] for i in chosen])
             text = np.repeat(np.arange(len(chosen)), [len(rows[i][0]) for i in chosen])
