@@ -27,7 +27,7 @@ from geotrends import session
 from geotrends.llm import tables
 
 SMALLEST_SHARED = 1000
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 128 << 20
 READ_BYTES = 1 << 20
 DATE = "2000-01-01T00:00:00Z"
 MAGIC = b"\x1f\x8b\x08"
@@ -154,7 +154,8 @@ def read_archives(spark: SparkSession, path: str, split: int = SPLIT_BYTES) -> D
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
-    return (ranges.repartition(F.col("path"), F.col("start")).mapInArrow(
+    # One task for each range; adaptive execution would put these short rows into one.
+    return (ranges.repartition(max(1, ranges.count())).mapInArrow(
         unpack, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                 "payload_digest string, payload binary"))
 
