@@ -21,6 +21,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # A changed word moves several bits of a short item's fingerprint.
 RADIUS = 15
+BLOCK_EDGES = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
 LANES = 0x0001000100010001
 
 
@@ -50,17 +51,25 @@ def simhash(words: str) -> Column:
 
 def blocks(print_column: str) -> Column:
     """The fingerprint's blocks as (number, bits); any two prints within the radius share one."""
-    edges = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
     return F.array(*[
         F.struct(F.lit(i).alias("block"),
                  F.shiftrightunsigned(print_column, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))])
+        for i, (low, high) in enumerate(zip(BLOCK_EDGES, BLOCK_EDGES[1:]))])
+
+
+def first_agreement(left: str, right: str) -> Column:
+    """Number of the first block in which two fingerprints agree, so that a pair is compared once."""
+    differing = F.col(left).bitwiseXOR(F.col(right))
+    return F.coalesce(*[F.when(F.shiftrightunsigned(differing, low).bitwiseAND(F.lit((1 << (high - low)) - 1)) == 0, i)
+                        for i, (low, high) in enumerate(zip(BLOCK_EDGES, BLOCK_EDGES[1:]))])
 
 
 def similarity(left: str, right: str) -> Column:
     """Weighted Jaccard similarity of two shingle arrays; a shingle weighs its occurrences."""
-    shared = (f"aggregate(array_distinct({right}), 0, (n, s) -> n + least("
-              f"size(filter({left}, x -> x = s)), size(filter({right}, x -> x = s))))")
+    # Where no shingle of one side repeats, each shared one counts once.
+    shared = (f"if(size(array_distinct({right})) = size({right}), size(array_intersect({left}, {right})), "
+              f"aggregate(array_distinct({right}), 0, (n, s) -> n + least("
+              f"size(filter({left}, x -> x = s)), size(filter({right}, x -> x = s)))))")
     return F.expr(f"transform(array({shared}), n -> n / (size({left}) + size({right}) - n))[0]")
 
 
@@ -106,14 +115,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = tables.stored(items.withColumn("print", simhash("words")), "benchmark-items")
     found = windows(docs, items).withColumn("print", simhash("words"))
     left = found.withColumn("key", F.explode(blocks("print"))).select(
-        "doc_id", "length", "start", "key", shingles("words").alias("window"), F.col("print").alias("window_print"))
+        "doc_id", "length", "start", "key", "words", F.col("print").alias("window_print"))
     right = items.select("item_id", "length", "print", "shingles", F.explode(blocks("print")).alias("key"))
     return (left.join(right, ["length", "key"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS)
+            .filter(F.col("key.block") == first_agreement("print", "window_print"))
+            .withColumn("window", shingles("words"))
             .withColumn("similarity", similarity("window", "shingles"))
-            .filter(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+            .filter(F.col("best.similarity") >= SIMILARITY)
             .select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), "best.similarity"))
 
 
