@@ -54,6 +54,15 @@ def model_centres(model: KMeansModel) -> list[tuple[int, float, float]]:
     return [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
 
 
+def label_with_model(points: DataFrame, path: str) -> DataFrame:
+    """Add the nearest centre of the model saved at ``path`` to located ``points``:
+    ``cluster``, ``centre_lon`` and ``centre_lat``. Nothing is fitted."""
+    centres = model_centres(KMeansModel.load(path))
+    lons, lats = (F.array(*[F.lit(centre[i]) for centre in centres]) for i in (1, 2))
+    return (assign_clusters(points, centres).drop("d2")
+            .withColumns({"centre_lon": F.get(lons, F.col("cluster")), "centre_lat": F.get(lats, F.col("cluster"))}))
+
+
 def centres_frame(spark: SparkSession, centres: list[tuple[int, float, float]]) -> DataFrame:
     """A small table ``(cluster, lon, lat)`` of centres held by the driver."""
     return spark.createDataFrame(centres, "cluster int, lon double, lat double")

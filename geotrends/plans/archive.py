@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotrends import session
 from geotrends.operators import archive, features
 from geotrends.plans.common import Tables, write_parquet
+from geotrends.sources.tables import read_envelopes
 
 
 def archive_features(t: Tables) -> DataFrame:
@@ -20,6 +22,14 @@ def post_features(spark: SparkSession, folder: str) -> DataFrame:
     return write_parquet(archive_features(t), out)
 
 
+def archive_file_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table of all posts in the archive JSON files under ``path``, written and read back."""
+    session.prepare(spark)
+    posts = read_envelopes(spark, path).select(F.explode("tweets").alias("post")).select("post.*")
+    out = session.run_folder(spark, "archive_file_features") + "/features"
+    return write_parquet(features.post_features(posts).select(*features.FEATURE_COLUMNS), out)
+
+
 def filter_keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
     return features.keyword_hits(archive_features(Tables(spark, folder)))
 

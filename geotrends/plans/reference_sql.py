@@ -504,3 +504,22 @@ ALL.update({
     "trending_hashtags": TRENDING_HASHTAGS,
     "stream_region_counts": STREAM_REGION_COUNTS,
 })
+
+REGION_MOVES = f"""WITH {_STATUSES[1:]},
+v AS (SELECT DISTINCT user_id, created_at, CAST({_nearest('s.lon', 's.lat')} AS INTEGER) AS cluster FROM s
+      WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND NOT coalesce(retweeted, false) AND in_usa),
+m AS (SELECT *, lag(cluster) OVER (PARTITION BY user_id ORDER BY created_at, cluster) AS from_cluster FROM v)
+SELECT CAST({_UTC} AS DATE) AS day, from_cluster, cluster AS to_cluster, count(*) AS moves,
+  count(DISTINCT user_id) AS users
+FROM m WHERE from_cluster <> cluster GROUP BY ALL"""
+
+REGIONAL_KEYWORD_SPIKES = f"""WITH {_STATUSES[1:]},
+h AS (SELECT CAST({_nearest('s.lon', 's.lat')} AS INTEGER) AS cluster, date_trunc('hour', created_at) AS hour, id FROM s
+      WHERE {_LOCAL} AND created_at IS NOT NULL AND {_contains_any('full_text', 'relief', True)}),
+n AS (SELECT cluster, hour, count(DISTINCT id) AS statuses FROM h GROUP BY ALL),
+p AS (SELECT n.*, CAST(coalesce((SELECT sum(b.statuses) FROM n b WHERE b.cluster = n.cluster AND b.hour < n.hour
+        AND b.hour >= n.hour - INTERVAL 24 HOUR), 0) AS BIGINT) AS previous_day FROM n)
+SELECT * FROM p WHERE statuses >= 3 AND 8 * statuses >= previous_day
+  AND hour >= (SELECT min(hour) FROM n) + INTERVAL 24 HOUR"""
+
+ALL.update({"region_moves": REGION_MOVES, "regional_keyword_spikes": REGIONAL_KEYWORD_SPIKES})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends import session
-from geotrends.functions import text
+from geotrends.functions import geo, text
 from geotrends.operators import clustering, features, inference, ingest, terms
 from geotrends.operators import topics as topic_ops
 from geotrends.plans.common import Tables, bounded_rows, write_parquet
@@ -135,6 +135,22 @@ def fit_region_centres(spark: SparkSession, folder: str, k: int = 16, seed: int
     return clustering.cluster_sizes(points, clustering.model_centres(model), spark)
 
 
+def label_new_posts(spark: SparkSession, folder: str, model: str | None = None, k: int = 16, seed: int = 1) -> DataFrame:
+    """Accepted posts with their region in the cluster model saved at ``model``.
+
+    Without a saved model, one is fitted on the archive and saved first.
+    """
+    t = Tables(spark, folder)
+    if model is None:
+        model = session.run_folder(spark, "label_new_posts") + "/model"
+        points = clustering.located(features.archive_features(t.post_archive))
+        clustering.fit_kmeans(points, k=k, seed=seed).write().save(model)
+    lon, lat = geo.split_point("tweet_location")
+    posts = ingest.accept_posts(t.raw_statuses, t.terms("default")).select(
+        "tweet_id", "tweet_date", "tweet_text", "tweet_user_name", lon.alias("lon"), lat.alias("lat"))
+    return clustering.label_with_model(posts, model)
+
+
 def choose_cluster_count(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(range(2, 17))) -> DataFrame:
     """The k-means cost for each k, with the relative gain over the previous k."""
     t = Tables(spark, folder)

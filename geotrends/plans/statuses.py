@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrends import session
 from geotrends.functions import text
-from geotrends.operators import hashtags, ingest, lookups, quality, statuses, users
+from geotrends.operators import hashtags, ingest, lookups, movements, quality, statuses, users
 from geotrends.operators.clustering import assign_clusters
 from geotrends.operators.layout import explode_items
 from geotrends.plans.common import Tables, write_parquet
@@ -182,3 +182,17 @@ def keyword_daily_trend(spark: SparkSession, folder: str, set_name: str = "relie
             .groupBy("day", "term").agg(F.count_distinct("id").alias("statuses")))
 
 
+def region_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily moves of authors between regions, in any language, retweets left out."""
+    t = Tables(spark, folder)
+    local = ingest.with_location(t.raw_statuses).where(ingest.not_retweeted() & F.col("in_usa"))
+    return movements.region_moves(assign_clusters(local, t.centres()))
+
+
+def regional_keyword_spikes(spark: SparkSession, folder: str, set_name: str = "relief") -> DataFrame:
+    """Hours in which a region's statuses with a term of ``set_name`` jump above the day before."""
+    t = Tables(spark, folder)
+    hits = _local_clustered(t).where(ingest.keyword_hit(t.terms(set_name, lowercase=True)))
+    # Written once, as the first hour and the comparison both read it.
+    out = session.run_folder(spark, "regional_keyword_spikes") + "/hourly"
+    return movements.spikes(write_parquet(movements.hourly_statuses(hits), out))

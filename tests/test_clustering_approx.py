@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrends.functions import text
-from geotrends.operators import features, ingest
-from geotrends.plans import regions, statuses
+from geotrends.operators import clustering, features, ingest
+from geotrends.plans import archive, regions, statuses
 from geotrends.sources.tables import read_table
 
 
@@ -135,3 +135,16 @@ def test_row_windows_are_cut_into_ranges(spark, sf0001, job, hot_key):
     specs = [[k.split("#")[0].strip() for k in spec.split(",") if k.strip()]
              for spec in re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)]
     assert [hot_key, "bucket"] in specs
+
+
+def test_new_posts_take_the_regions_of_a_saved_model(spark, sf0001, scratch):
+    points = clustering.located(archive.post_features(spark, sf0001))
+    model = clustering.fit_kmeans(points, k=5)
+    model.write().save(scratch + "/model")
+    centres = {c: (lon, lat) for c, lon, lat in clustering.model_centres(model)}
+    rows = regions.label_new_posts(spark, sf0001, model=scratch + "/model").collect()
+    assert len(rows) == statuses.ingest_posts(spark, sf0001).count() > 0
+    for row in rows:
+        far = {c: (row.lon - lon) ** 2 + (row.lat - lat) ** 2 for c, (lon, lat) in centres.items()}
+        assert centres[row.cluster] == (row.centre_lon, row.centre_lat)
+        assert far[row.cluster] <= min(far.values()) * (1 + 1e-9)

@@ -18,7 +18,8 @@ JOBS = {
         "hourly_hashtag_counts", "hashtag_cooccurrence", "mention_counts", "user_activity", "user_name_changes",
         "top_users", "user_home_region", "top_hashtags_by_cluster", "keyword_daily_trend", "filter_track_terms",
         "ingest_posts", "write_post_envelopes", "preview_posts", "validate_statuses", "user_bursts",
-        "approx_top_hashtags", "hourly_top_hashtags", "dedupe_statuses"]},
+        "approx_top_hashtags", "hourly_top_hashtags", "dedupe_statuses", "region_moves",
+        "regional_keyword_spikes"]},
     **{name: getattr(archive, name) for name in [
         "post_features", "filter_keyword_hits", "hashtag_stats", "keyword_max", "count_tokens",
         "merge_archive_posts", "archive_duplicate_posts"]},
