@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.operators.features import archive_elements
-from geotrends.operators.quality import _all_equal
+from geotrends.operators.quality import all_equal, with_digest
 from geotrends.sources.schemas import POST_COLUMNS
 
 STORE_COLUMNS = POST_COLUMNS + ["archive_id", "saved_at"]
@@ -36,9 +36,8 @@ def merge_posts(store: DataFrame | None, candidates: DataFrame) -> DataFrame:
 def archive_duplicate_posts(archive: DataFrame) -> DataFrame:
     """Posts carried by more than one archive position, and whether all copies agree."""
     elements = archive_elements(archive).where(F.col("tweet_id").isNotNull())
-    post = F.struct(*[F.col(c) for c in POST_COLUMNS])
-    return (elements.groupBy("tweet_id")
+    return (with_digest(elements, POST_COLUMNS).groupBy("tweet_id")
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("archive_id").alias("envelopes"),
                  F.min("archive_id").alias("first_archive_id"), F.max("archive_id").alias("last_archive_id"),
-                 _all_equal(post).alias("identical"))
+                 all_equal().alias("identical"))
             .where(F.col("occurrences") >= 2))

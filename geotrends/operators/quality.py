@@ -88,21 +88,27 @@ def dedupe_statuses(statuses: DataFrame) -> DataFrame:
             .select("id", "k.created_at", "k.lang", "k.user_id", "k.full_text", "copies"))
 
 
-def _all_equal(row_struct: F.Column) -> F.Column:
-    """All values of a group are equal in every field (nulls equal to nulls).
+def with_digest(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``digest_high`` and ``digest_low``: 120 bits of the SHA-256 of the row's ``columns``.
 
-    In the total order Spark uses for sorting, the minimum equals the maximum exactly
-    when all values are the same, with nulls equal to nulls and lists compared element
-    by element. Both are partial aggregates.
+    Nulls are written out and times keep their microseconds, so rows have equal digests
+    when all their fields are equal, with nulls equal to nulls.
     """
-    lo, hi = F.min(row_struct), F.max(row_struct)
-    return F.coalesce(lo.eqNullSafe(hi), F.lit(False))
+    written = F.to_json(F.struct(*columns), {"ignoreNullFields": "false",
+                                             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    hashed = df.withColumn("digest", F.sha2(written, 256))
+    for name, start in (("digest_high", 1), ("digest_low", 16)):
+        hashed = hashed.withColumn(name, F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint"))
+    return hashed.drop("digest")
+
+
+def all_equal() -> F.Column:
+    """All rows of a group have the same digest. Only numbers are shuffled, not the rows."""
+    return (F.min("digest_high") == F.max("digest_high")) & (F.min("digest_low") == F.max("digest_low"))
 
 
 def duplicate_deliveries(statuses: DataFrame) -> DataFrame:
     """Ids delivered more than once, and whether all their copies are identical."""
-    row = F.struct(*[F.col(c) for c in statuses.columns])
-    return (statuses.groupBy("id")
-            .agg(F.count(F.lit(1)).alias("copies"), _all_equal(row).alias("identical"))
+    return (with_digest(statuses, statuses.columns).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("copies"), all_equal().alias("identical"))
             .where(F.col("copies") >= 2))
-

@@ -56,15 +56,26 @@ def accepted_flag() -> F.Column:
 
 
 def daily_activity(statuses: DataFrame) -> DataFrame:
-    """Per UTC creation date: rows, distinct ids and authors, located and accepted ids."""
-    df = with_location(statuses).withColumn("day", F.to_date("created_at"))
-    return df.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count_distinct("user.id").alias("distinct_users"),
-        F.count_distinct(F.when(_located(), F.col("id"))).alias("located"),
-        F.count_distinct(F.when(accepted_flag(), F.col("id"))).alias("accepted"),
-    )
+    """Per UTC creation date: rows, distinct ids and authors, located and accepted ids.
+
+    Rows are first reduced to one per day and id, and to one per day and author in a second,
+    narrow pass, so no row is copied for each of the distinct counts.
+    """
+    day = F.to_date("created_at").alias("day")
+    per_id = (with_location(statuses).groupBy(day, "id")
+              .agg(F.count(F.lit(1)).alias("rows"), F.max(_located()).alias("located"),
+                   F.max(accepted_flag()).alias("accepted"))
+              .groupBy("day")
+              .agg(F.sum("rows").alias("rows"), F.count("id").alias("distinct_ids"),
+                   F.lit(0).cast("bigint").alias("distinct_users"),
+                   _count_true(F.col("located") & F.col("id").isNotNull()).alias("located"),
+                   _count_true(F.col("accepted") & F.col("id").isNotNull()).alias("accepted")))
+    zero = F.lit(0).cast("bigint")
+    per_user = (statuses.groupBy(day).agg(F.count_distinct("user.id").alias("distinct_users"))
+                .select("day", zero.alias("rows"), zero.alias("distinct_ids"), "distinct_users",
+                        zero.alias("located"), zero.alias("accepted")))
+    counts = ["rows", "distinct_ids", "distinct_users", "located", "accepted"]
+    return per_id.unionByName(per_user).groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def box_counts(statuses: DataFrame, boxes: list[tuple[int, str, geo.Box]], box_table: DataFrame) -> DataFrame:

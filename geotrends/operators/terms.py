@@ -125,7 +125,16 @@ def hover_label(df: DataFrame) -> F.Column:
                     F.col("word"), F.lit("="), F.col("max_count").cast("string"))
 
 
-def fused_document_words(posts: DataFrame, buckets: int = 1024) -> DataFrame:
+def with_id_ranges(posts: DataFrame, ranges: int) -> DataFrame:
+    """Add ``bucket``, the number of the ``tweet_id`` range a post lies in.
+
+    The ranges follow the ids that occur and hold about equally many posts. Their bounds are
+    sampled, so store the result before reading it more than once.
+    """
+    return posts.repartitionByRange(ranges, "tweet_id").withColumn("bucket", F.spark_partition_id())
+
+
+def fused_document_words(posts: DataFrame) -> DataFrame:
     """Words of each cluster's texts joined with commas in ``tweet_id`` order.
 
     Joining a cluster's texts into one string would put a whole cluster into one
@@ -133,20 +142,15 @@ def fused_document_words(posts: DataFrame, buckets: int = 1024) -> DataFrame:
     hold single spaces and no commas, so a document token is either a token strictly
     inside one post, or a run that fuses the tail of one post, every following post
     without a space (whole), and the head of the next post with a space. Posts are
-    cut into ``buckets`` ranges of ``tweet_id``. Each (cluster, range) is ordered on
+    cut into the ranges of :func:`with_id_ranges`. Each (cluster, range) is ordered on
     its own, and only the ends of each range meet in a summary with one row per
     (cluster, range).
 
-    ``posts`` has ``cluster``, ``tweet_id`` and non-null cleaned ``tweet_text``.
+    ``posts`` has ``cluster``, ``tweet_id``, ``bucket`` and non-null cleaned ``tweet_text``.
     Returns ``(cluster, word)`` rows, lowercased, empty pieces dropped.
     """
-    bounds = posts.agg(F.min("tweet_id").alias("lo"), F.max("tweet_id").alias("hi")).first()
-    if bounds.lo is None:
-        return posts.select("cluster", F.col("tweet_text").alias("word")).limit(0)
-    width = max(1, (int(bounds.hi) - int(bounds.lo)) // buckets + 1)
     pieces = F.split("tweet_text", " ", -1)
-    p = (posts.withColumn("bucket", F.expr(f"(tweet_id - {int(bounds.lo)}L) div {width}L"))
-         .withColumn("spaced", F.instr("tweet_text", " ") > 0)
+    p = (posts.withColumn("spaced", F.instr("tweet_text", " ") > 0)
          .withColumn("pieces", pieces))
     in_bucket = Window.partitionBy("cluster", "bucket").orderBy("tweet_id", "tweet_text")
     p = p.withColumn("seg", F.sum(F.col("spaced").cast("int"))

@@ -45,30 +45,41 @@ def top_users(candidates: DataFrame, k: int = 20) -> DataFrame:
 
 def user_home_region(clustered: DataFrame) -> DataFrame:
     """Per author: the cluster with most distinct statuses (ties to the lower cluster),
-    that count and the author's distinct statuses over all clusters."""
-    df = clustered.where(F.col("user.id").isNotNull()).select(F.col("user.id").alias("user_id"), "cluster", "id")
-    per_cluster = df.groupBy("user_id", "cluster").agg(F.count_distinct("id").alias("n"))
-    best = (per_cluster.groupBy("user_id")
-            .agg(F.max(F.struct("n", (-F.col("cluster")).alias("neg"))).alias("b"))
+    that count and the author's distinct statuses over all clusters.
+
+    Each status is reduced to the few clusters it was delivered in; the first of them counts
+    it for the total, so both counts come from one pass.
+    """
+    statuses = (clustered.where(F.col("user.id").isNotNull())
+                .groupBy(F.col("user.id").alias("user_id"), "id").agg(F.collect_set("cluster").alias("clusters"))
+                .select("user_id", "id", F.posexplode("clusters").alias("pos", "cluster")))
+    per_cluster = (statuses.groupBy("user_id", "cluster")
+                   .agg(F.count("id").alias("n"), F.count(F.when(F.col("pos") == 0, F.col("id"))).alias("firsts")))
+    return (per_cluster.groupBy("user_id")
+            .agg(F.max(F.struct("n", (-F.col("cluster")).alias("neg"))).alias("b"),
+                 F.sum("firsts").alias("total_statuses"))
             .select("user_id", (-F.col("b.neg")).cast("int").alias("home_cluster"),
-                    F.col("b.n").alias("home_statuses")))
-    totals = df.groupBy("user_id").agg(F.count_distinct("id").alias("total_statuses"))
-    return best.join(totals, "user_id")
+                    F.col("b.n").alias("home_statuses"), "total_statuses"))
+
+
+def status_times(statuses: DataFrame) -> DataFrame:
+    """The distinct ``(user_id, id, created_at)`` of statuses with an author and a time."""
+    return (statuses.where(F.col("user.id").isNotNull() & F.col("created_at").isNotNull())
+            .select(F.col("user.id").alias("user_id"), "id", "created_at").distinct())
 
 
-def user_bursts(statuses: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
+def user_bursts(times: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
     """Split each author's statuses into bursts separated by more than ``gap_seconds``.
 
-    Statuses are distinct ``(user, id, created_at)`` triples. A single author may hold a
+    ``times`` are the rows of :func:`status_times`; they are read several times, so a large
+    table should be stored. A single author may hold a
     large share of all rows, so the per-author timeline is never sorted in one task:
     it is cut into ``bucket_seconds`` time buckets, each bucket is ordered on its own,
     and the only cross-bucket facts (the previous bucket's last time and last burst
     start) come from a small per-bucket summary with one row per author and bucket.
     """
     gap = gap_seconds * 1_000_000
-    s = (statuses.where(F.col("user.id").isNotNull() & F.col("created_at").isNotNull())
-         .select(F.col("user.id").alias("user_id"), "id", "created_at").distinct()
-         .withColumn("t", F.unix_micros("created_at"))
+    s = (times.withColumn("t", F.unix_micros("created_at"))
          .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
     s = s.withColumn("prev_t", F.lag("t").over(in_bucket))

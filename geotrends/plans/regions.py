@@ -15,6 +15,9 @@ from geotrends.plans.common import Tables, bounded_rows, write_parquet
 RESULT_COLUMNS = ["tweet_id", "tweet_date", "tweet_text", "tweet_user_name", "lon", "lat",
                   "hashtag_count", "keyword_count", "cluster", "word", "max_count"]
 
+# Posts ordered together when texts are joined in id order.
+POSTS_PER_RANGE = 2_000_000
+
 
 def clustered_posts(t: Tables, centres: list[tuple[int, float, float]]) -> DataFrame:
     """Archived posts with both coordinates, labelled with their nearest centre."""
@@ -107,10 +110,11 @@ def regional_top_words_fused(spark: SparkSession, folder: str) -> DataFrame:
     """Top words per cluster from the comma-joined document of its texts."""
     t = Tables(spark, folder)
     clustered = clustered_posts(t, t.centres()).where(F.col("tweet_text").isNotNull())
-    # Enough id ranges that even a cluster holding a third of all posts is cut into
-    # many tasks' worth of pieces.
-    ranges = max(1024, 4 * spark.sparkContext.defaultParallelism)
-    words = terms.fused_document_words(clustered.select("cluster", "tweet_id", "tweet_text"), buckets=ranges)
+    texts = clustered.select("cluster", "tweet_id", "tweet_text")
+    ranges = max(spark.sparkContext.defaultParallelism, texts.count() // POSTS_PER_RANGE + 1)
+    stored = write_parquet(terms.with_id_ranges(texts, ranges),
+                           session.run_folder(spark, "regional_top_words_fused") + "/texts")
+    words = terms.fused_document_words(stored)
     words = words.where(text.not_stop_word("word", t.stop_words()))
     return terms.top_words(terms.word_counts(words))
 

@@ -152,7 +152,9 @@ def user_name_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return users.user_bursts(Tables(spark, folder).raw_statuses)
+    """Each author's bursts of statuses with at most ten minutes between neighbours."""
+    times = users.status_times(Tables(spark, folder).raw_statuses)
+    return users.user_bursts(write_parquet(times, session.run_folder(spark, "user_bursts") + "/times"))
 
 
 def top_users(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

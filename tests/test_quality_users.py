@@ -70,7 +70,7 @@ def test_bursts_match_a_sequential_scan(spark):
     data = [dict(status(i), user={"id": u, "screen_name": None, "name": None}, created_at=t) for u, i, t in rows]
     df = spark.createDataFrame(data, RAW_STATUS)
     for bucket in (60, 600, 3600, 86400):
-        got = sorted(tuple(r) for r in users.user_bursts(df, bucket_seconds=bucket).collect())
+        got = sorted(tuple(r) for r in users.user_bursts(users.status_times(df), bucket_seconds=bucket).collect())
         assert got == brute_bursts(rows), bucket
 
 
@@ -139,3 +139,28 @@ def test_post_store_reopens_at_its_newest_version(spark, sf0001, scratch):
     again.merge(envelopes)
     assert again.version == 2
     assert sorted(map(tuple, again.posts().collect()), key=repr) == before
+
+
+def test_copies_are_compared_in_every_field(spark):
+    """Null and empty structs, microseconds and the order of nulls all count."""
+    rows = [(1, "a", None, T0), (1, "a", None, T0), (2, "a", None, T0), (2, None, "a", T0),
+            (3, "a", "b", T0), (3, "a", "b", T0 + datetime.timedelta(microseconds=1)), (4, "a", "b", T0)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string, at timestamp")
+    got = {r.id: (r.copies, r.identical) for r in quality.duplicate_deliveries(df).collect()}
+    assert got == {1: (2, True), 2: (2, False), 3: (2, False)}
+    nested = df.selectExpr("1 as id", "case when id = 1 then named_struct('x', cast(null as int)) end as s").where("id = 1")
+    assert quality.duplicate_deliveries(nested).first().identical is False
+
+
+def test_unlocated_statuses_score_alike_with_short_and_long_legends(spark):
+    from geotrends.operators import inference
+    legend = spark.createDataFrame([(0, "storm"), (1, "storm"), (1, "coast"), (2, "the"), (2, "hill")],
+                                   "cluster int, word string")
+    texts = [(1, "Storm storm"), (2, "coast, storm"), (2, "coast, storm"), (3, "the"), (4, None), (5, ""), (6, "hill coast")]
+    df = spark.createDataFrame(texts, "id bigint, full_text string")
+    expected = [(1, 0, 1), (2, 1, 2), (2, 1, 2), (3, None, 0), (4, None, 0), (5, None, 0), (6, 1, 1)]
+    for literal_rows in (100, 2):
+        got = inference.best_cluster(df, legend, ["the"], literal_rows).collect()
+        assert sorted(map(tuple, got), key=lambda r: r[0]) == expected
+    none = inference.best_cluster(df, legend.limit(0), ["the"]).collect()
+    assert {(r.cluster, r.score) for r in none} == {(None, 0)}

@@ -12,6 +12,12 @@ def posts(spark, rows):
     return spark.createDataFrame(rows, "cluster int, tweet_id bigint, tweet_text string")
 
 
+def ranged(df, ranges, scratch):
+    out = f"{scratch}/ranges-{ranges}"
+    terms.with_id_ranges(df, ranges).write.parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
 def test_ties_are_kept_and_wordless_clusters_vanish(spark):
     df = posts(spark, [(0, 1, "cat dog"), (0, 2, "dog cat"), (1, 3, "the")])
     counts = terms.word_counts(terms.post_words(df, ["the"]))
@@ -46,7 +52,7 @@ def brute_fused(rows):
     return out
 
 
-def test_fused_document_matches_a_joined_string(spark):
+def test_fused_document_matches_a_joined_string(spark, scratch):
     rng = random.Random(7)
     words = ["red", "fox", "den", "", "a", "b"]
     rows = []
@@ -59,17 +65,23 @@ def test_fused_document_matches_a_joined_string(spark):
             t = t + " "
         rows.append((rng.randrange(2), rng.randrange(0, 10_000), t))
     for buckets in (1, 7, 64):
-        fused = terms.fused_document_words(posts(spark, rows), buckets=buckets).collect()
+        fused = terms.fused_document_words(ranged(posts(spark, rows), buckets, scratch)).collect()
         got = Counter((r.cluster, r.word) for r in fused)
         assert got == brute_fused(rows), buckets
 
 
-def test_fused_tokens_join_neighbouring_posts(spark):
+def test_fused_tokens_join_neighbouring_posts(spark, scratch):
     got = Counter((r.cluster, r.word) for r in
-                  terms.fused_document_words(posts(spark, [(0, 1, "red fox"), (0, 2, "fox den")])).collect())
+                  terms.fused_document_words(ranged(posts(spark, [(0, 1, "red fox"), (0, 2, "fox den")]), 2, scratch)).collect())
     assert got == Counter({(0, "red"): 1, (0, "fox,fox"): 1, (0, "den"): 1})
 
 
+def test_a_stray_id_leaves_the_ranges_balanced(spark, scratch):
+    df = posts(spark, [(0, i, "a") for i in range(4000)] + [(0, 2**60, "a"), (0, -2**60, "a")])
+    sizes = [r["count"] for r in ranged(df, 8, scratch).groupBy("bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+
+
 def test_distinctive_words_score(spark):
     counts = spark.createDataFrame([(0, "a", 5), (0, "b", 2), (1, "a", 1), (1, "c", 4)],
                                    "cluster int, word string, word_count bigint")
