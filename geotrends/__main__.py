@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    python -m geotrends JOB FOLDER [--out PATH] [--show N]
+    python -m geotrends JOB FOLDER [--target PATH] [--out PATH] [--show N]
     python -m geotrends --list
     spark-submit --py-files geotrends.zip geotrends/__main__.py JOB FOLDER --out PATH
 
 ``FOLDER`` holds the tables as ``<name>.parquet``. With ``--out`` the result is written
-as Parquet to a new folder; otherwise its first rows are shown.
+as Parquet to a new folder; otherwise its first rows are shown. Jobs that keep files of
+their own, such as streams, keep them in ``--target``; run again with the same target, a
+stream continues where it stopped.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--target")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -49,9 +52,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
+    options = {}
+    if args.target:
+        if "target" not in inspect.signature(jobs[args.job]).parameters:
+            parser.error(f"{args.job} keeps no files in a target folder")
+        options["target"] = args.target
     spark = (SparkSession.builder.appName(f"geotrends-{args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    result = jobs[args.job](spark, args.folder)
+    result = jobs[args.job](spark, args.folder, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

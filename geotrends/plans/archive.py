@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geotrends import session
 from geotrends.operators import archive, features
 from geotrends.plans.common import Tables, write_parquet
+from geotrends.sources.folders import finished_numbers
 from geotrends.sources.tables import read_envelopes
 
 
@@ -61,21 +62,7 @@ class PostStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.version = self._latest_version()
-
-    def _latest_version(self) -> int:
-        """The newest version already in the folder (0 when there is none), listed through
-        Hadoop's file system API so shared stores work as well as local ones."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return 0
-        versions = [int(s.getPath().getName()[1:]) for s in fs.listStatus(path)
-                    if s.isDirectory() and s.getPath().getName().startswith("v")
-                    and s.getPath().getName()[1:].isdigit()
-                    and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-        return max(versions, default=0)
+        self.version = max(finished_numbers(spark, self.folder, "v"), default=0)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:06d}"
@@ -96,10 +83,10 @@ class PostStore:
         return current.select(*archive.STORE_COLUMNS)
 
 
-def merge_archive_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert all envelopes into a new post store and return the store."""
+def merge_archive_posts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Upsert all envelopes into the post store at ``target``, or into a new one, and return it."""
     t = Tables(spark, folder)
-    store = PostStore(spark, session.run_folder(spark, "post_store"))
+    store = PostStore(spark, target or session.run_folder(spark, "post_store"))
     store.merge(t.post_archive)
     return store.posts()
 

@@ -12,6 +12,7 @@ from geotrends.operators.clustering import assign_clusters
 from geotrends.operators.layout import explode_items
 from geotrends.plans.common import Tables, write_parquet
 from geotrends.sources import sinks
+from geotrends.sources.folders import child_names
 from geotrends.sources.tables import read_json_posts
 
 
@@ -37,11 +38,19 @@ def preview_posts(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return first.select(position.alias("position"), "tweet_id", "tweet_date", "tweet_text", "tweet_user_name")
 
 
-def write_post_envelopes(spark: SparkSession, folder: str, posts_per_file: int = 1000) -> DataFrame:
-    """Accepted posts stored as archive envelope files, read back and flattened."""
+def write_post_envelopes(spark: SparkSession, folder: str, posts_per_file: int = 1000,
+                         target: str | None = None) -> DataFrame:
+    """Accepted posts stored as archive envelope files, read back and flattened.
+
+    Each write to the same ``target`` is a new numbered version, ``v1``, ``v2`` and so on, that
+    takes the place of the one before, so writing again adds no copies and deletes nothing.
+    """
     t = Tables(spark, folder)
     posts = ingest.accept_posts(t.raw_statuses, t.terms("default"))
-    out = session.run_folder(spark, "post_envelopes") + "/envelopes"
+    base = target.rstrip("/") if target else session.run_folder(spark, "post_envelopes")
+    # Past unfinished versions too: their folders cannot be written again.
+    versions = [name[1:] for name in child_names(spark, base) if name.startswith("v")]
+    out = f"{base}/v{max((int(v) for v in versions if v.isdigit()), default=0) + 1}"
     sinks.write_envelopes(posts, out, posts_per_file)
     return sinks.read_envelope_posts(spark, out)
 

@@ -1,11 +1,14 @@
-"""Continuous jobs over the raw line stream: archive, parse, windows, counts, dedupe, alerts."""
+"""Continuous jobs over the raw line stream: archive, parse, windows, counts, dedupe, alerts.
+
+Each job processes the lines that are there and returns its result so far. Called again with
+the same ``target`` folder, it continues with the lines that came since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from geotrends import session
 from geotrends.functions import text
@@ -34,9 +37,9 @@ def start_language_archive(line_stream: DataFrame, folders: StreamFolders, lang:
     return run(writer, folders.checkpoint, available_now)
 
 
-def archive_language_stream(spark: SparkSession, folder: str) -> DataFrame:
+def archive_language_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Raw JSON lines of English statuses, archived per micro-batch and read back."""
-    folders = StreamFolders(spark, "archive_language_stream")
+    folders = StreamFolders(spark, "archive_language_stream", target)
     start_language_archive(_lines(spark, folder), folders)
     return read_output(spark, folders.out("archive"), "value string, batch_id long", "text").select("value")
 
@@ -66,8 +69,8 @@ def read_quarantine(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return read_output(spark, folders.out("quarantine"), "line_id long, value string, batch_id long").drop("batch_id")
 
 
-def stream_parse_status_lines(spark: SparkSession, folder: str) -> DataFrame:
-    folders = StreamFolders(spark, "stream_parse_status_lines")
+def stream_parse_status_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    folders = StreamFolders(spark, "stream_parse_status_lines", target)
     start_parse(_lines(spark, folder), folders)
     return read_parsed(spark, folders)
 
@@ -79,6 +82,7 @@ WINDOW_COUNTS = T.StructType([
     T.StructField("hashtag", T.StringType()),
     T.StructField("occurrences", T.LongType()),
 ])
+WINDOW_KEYS = ["window_start", "hashtag"]
 
 
 def hashtag_windows(line_stream: DataFrame, window: str = "1 hour", lateness: str = "4 days") -> DataFrame:
@@ -99,23 +103,23 @@ def start_hashtag_windows(line_stream: DataFrame, folders: StreamFolders, availa
     """Update mode: each batch stores the windows it changed, by batch id."""
     updates = folders.out("updates")
     writer = (hashtag_windows(line_stream).writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_updates(batch, updates, batch_id)))
+              .foreachBatch(lambda batch, batch_id: write_updates(batch, updates, batch_id, WINDOW_KEYS)))
     return run(writer, folders.checkpoint, available_now)
 
 
-def stream_hashtag_windows(spark: SparkSession, folder: str) -> DataFrame:
-    folders = StreamFolders(spark, "stream_hashtag_windows")
+def stream_hashtag_windows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    folders = StreamFolders(spark, "stream_hashtag_windows", target)
     start_hashtag_windows(_lines(spark, folder), folders)
-    return read_latest(spark, folders.out("updates"), WINDOW_COUNTS, ["window_start", "hashtag"])
+    return read_latest(spark, folders.out("updates"), WINDOW_COUNTS, WINDOW_KEYS)
 
 
-def stream_trending_windows(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def stream_trending_windows(spark: SparkSession, folder: str, k: int = 10, target: str | None = None) -> DataFrame:
     """The ``k`` most used hashtags of each one-hour event-time window of the line
     stream (ties by tag), ranked over the window table the stream keeps up to date.
     Each window is one group, so no group grows beyond one hour's hashtags."""
-    folders = StreamFolders(spark, "stream_trending_windows")
+    folders = StreamFolders(spark, "stream_trending_windows", target)
     start_hashtag_windows(_lines(spark, folder), folders)
-    windows = read_latest(spark, folders.out("updates"), WINDOW_COUNTS, ["window_start", "hashtag"])
+    windows = read_latest(spark, folders.out("updates"), WINDOW_COUNTS, WINDOW_KEYS)
     return ranked_within(windows, "window_start", [F.desc("occurrences"), F.asc("hashtag")], k).select(
         "window_start", "rank", "hashtag", "occurrences")
 
@@ -129,12 +133,12 @@ def start_language_counts(line_stream: DataFrame, folders: StreamFolders, availa
     counts = lines.parse_lines(line_stream).groupBy("lang").agg(F.count(F.lit(1)).alias("lines"))
     updates = folders.out("updates")
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_updates(batch, updates, batch_id))
+        lambda batch, batch_id: write_updates(batch, updates, batch_id, ["lang"]))
     return run(writer, folders.checkpoint, available_now)
 
 
-def stream_language_counts(spark: SparkSession, folder: str) -> DataFrame:
-    folders = StreamFolders(spark, "stream_language_counts")
+def stream_language_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    folders = StreamFolders(spark, "stream_language_counts", target)
     start_language_counts(_lines(spark, folder), folders)
     return read_latest(spark, folders.out("updates"), LANGUAGE_COUNTS, ["lang"])
 
@@ -149,46 +153,33 @@ FIRST_ARRIVAL = T.StructType([
 ])
 
 
-def _keep_first(key, batches, state):
-    """Per id: emit the row with the lowest line id of this batch, unless the id was
-    seen in an earlier batch; then remember the id. Seen ids never expire."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            i = int(pdf["line_id"].to_numpy().argmin())
-            if best is None or pdf["line_id"].iat[i] < best["line_id"].iat[0]:
-                best = pdf.iloc[[i]]
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def first_arrivals(line_stream: DataFrame) -> DataFrame:
     """Each status id once, at its first (lowest line id) arrival, across all batches.
 
-    The seen ids are keyed state in the checkpoint; each id's group holds only that
-    id's copies within one batch.
+    The state holds each id's first row with the time of the batch it came in, which is
+    recorded with the batch and so stays the same when the batch runs again. A later copy
+    leaves that row as it is, and only rows of the current batch are passed on.
     """
-    parsed = lines.parse_lines(line_stream).select("line_id", "id", "created_at", "full_text")
-    return parsed.groupBy("id").applyInPandasWithState(
-        _keep_first, outputStructType=FIRST_ARRIVAL, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    rows = lines.parse_lines(line_stream).select(
+        "id", F.struct(F.current_timestamp().alias("batch_time"), "line_id", "created_at", "full_text").alias("row"))
+    return (rows.groupBy("id").agg(F.min("row").alias("first"))
+            .where(F.col("first.batch_time") == F.current_timestamp())
+            .select("first.line_id", "id", "first.created_at", "first.full_text"))
 
 
 def start_dedupe(line_stream: DataFrame, folders: StreamFolders, available_now: bool = True):
-    writer = (first_arrivals(line_stream).writeStream.format("parquet").outputMode("append")
-              .option("path", folders.out("first_arrivals")))
+    """Each micro-batch's first arrivals go to ``first_arrivals/batch_id=N``."""
+    out = folders.out("first_arrivals")
+    writer = first_arrivals(line_stream).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: sinks.write_batch_parquet(batch, out, batch_id))
     return run(writer, folders.checkpoint, available_now)
 
 
-def stream_dedupe_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    folders = StreamFolders(spark, "stream_dedupe_statuses")
+def stream_dedupe_statuses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    folders = StreamFolders(spark, "stream_dedupe_statuses", target)
     start_dedupe(_lines(spark, folder), folders)
-    return read_output(spark, folders.out("first_arrivals"), FIRST_ARRIVAL)
+    schema = T.StructType(FIRST_ARRIVAL.fields + [T.StructField("batch_id", T.LongType())])
+    return read_output(spark, folders.out("first_arrivals"), schema).drop("batch_id")
 
 
 # Keyword alerts ----------------------------------------------------------------------
@@ -212,9 +203,10 @@ def start_alerts(line_stream: DataFrame, terms: list[str], folders: StreamFolder
     return run(writer, folders.checkpoint, available_now)
 
 
-def stream_keyword_alerts(spark: SparkSession, folder: str, set_name: str = "relief") -> DataFrame:
+def stream_keyword_alerts(spark: SparkSession, folder: str, set_name: str = "relief",
+                          target: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    folders = StreamFolders(spark, "stream_keyword_alerts")
+    folders = StreamFolders(spark, "stream_keyword_alerts", target)
     start_alerts(_lines(spark, folder), t.terms(set_name, lowercase=True), folders)
     return read_output(spark, folders.out("alerts"),
                        "line_id long, id long, created_at timestamp, matched_terms array<string>")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from geotrends import session
+from geotrends.sources.folders import child_names, finished_numbers, path_exists
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,12 +25,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 class StreamFolders:
-    """Checkpoint and output folders of one streaming job run."""
+    """Checkpoint and output folders of one streaming job.
+
+    With ``base`` the job continues what an earlier run left there; without it, it starts anew.
+    A folder with anything but an earlier run of a job is refused, as its files could be replaced.
+    """
 
     def __init__(self, spark: SparkSession, job: str, base: str | None = None):
         session.prepare(spark)
-        self.base = base or session.run_folder(spark, job)
+        self.base = base.rstrip("/") if base else session.run_folder(spark, job)
         self.checkpoint = self.base + "/checkpoint"
+        held = child_names(spark, self.base)
+        if held and "checkpoint" not in held:
+            raise ValueError(f"{self.base} holds other files and no stream to continue")
 
     def out(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -79,13 +87,6 @@ def preview_batches(stream: DataFrame, checkpoint: str, rows: int = 20,
     return run(writer, checkpoint, available_now=processing_time is None, processing_time=processing_time)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API (local or shared)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_output(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
     """A stream's stored output, or an empty table of ``schema`` when no batch has
     written anything yet."""
@@ -94,15 +95,45 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType | str, fmt:
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def write_updates(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Store the rows an update-mode aggregation emitted in this batch, by batch id."""
-    batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+# After this many batches their updates are folded into one table.
+BATCHES_PER_FOLD = 20
 
 
-def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row of each key over all stored batches: the current aggregate table."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    rows = read_output(spark, folder, full)
+def write_updates(batch: DataFrame, folder: str, batch_id: int, keys: list[str],
+                  batches_per_fold: int = BATCHES_PER_FOLD) -> None:
+    """Store the rows an update-mode aggregation emitted in this batch, by batch id.
+
+    Every ``batches_per_fold`` batches, the newest row of each key so far is also stored as a
+    table of its own, so readers never need more than that table and the few batches after it.
+    A batch that runs again replaces its own folders with the same rows.
+    """
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{folder}/batches/batch_id={batch_id}")
+    if (batch_id + 1) % batches_per_fold == 0:
+        folded = _newest_rows(spark, folder, batch.schema, keys, before=batch_id)
+        folded.write.mode("overwrite").parquet(f"{folder}/folded/until={batch_id}")
+
+
+def _newest_rows(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str],
+                 before: int | None = None) -> DataFrame:
+    """The newest row of each key, from the last folded table (one older than ``before``) and later batches."""
+    folds = [n for n in finished_numbers(spark, folder + "/folded", "until=") if before is None or n < before]
+    last = folds[-1] if folds else -1
+    later = [n for n in finished_numbers(spark, folder + "/batches", "batch_id=")
+             if n > last and (before is None or n <= before)]
+    rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+    if folds:
+        base = spark.read.schema(schema).parquet(f"{folder}/folded/until={last}")
+        rows = rows.unionByName(base.withColumn("batch_id", F.lit(last).cast("bigint")))
+    if later:
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        paths = [f"{folder}/batches/batch_id={n}" for n in later]
+        rows = rows.unionByName(spark.read.schema(full).option("basePath", folder + "/batches").parquet(*paths))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), "batch_id").alias("v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("v")[c].alias(c) for c in values])
+
+
+def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row of each key over all batches: the current aggregate table."""
+    return _newest_rows(spark, folder, schema, keys)

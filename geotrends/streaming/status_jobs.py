@@ -25,10 +25,11 @@ def start_ingest(status_stream: DataFrame, keywords: list[str], folders: StreamF
     return run(writer, folders.checkpoint, available_now)
 
 
-def ingest_posts_stream(spark: SparkSession, folder: str, set_name: str = "default") -> DataFrame:
+def ingest_posts_stream(spark: SparkSession, folder: str, set_name: str = "default",
+                        target: str | None = None) -> DataFrame:
     """Accepted posts of raw statuses read as a stream, as appended to the sink."""
     t = Tables(spark, folder)
-    folders = StreamFolders(spark, "ingest_posts_stream")
+    folders = StreamFolders(spark, "ingest_posts_stream", target)
     start_ingest(stream_table(spark, folder, "raw_statuses"), t.terms(set_name), folders)
     return read_output(spark, folders.out("posts"), POST, "json")
 
@@ -45,13 +46,13 @@ def region_counts(status_stream: DataFrame, centres: list[tuple[int, float, floa
 def start_region_counts(status_stream: DataFrame, centres, folders: StreamFolders, available_now: bool = True):
     updates = folders.out("updates")
     writer = region_counts(status_stream, centres).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_updates(batch, updates, batch_id))
+        lambda batch, batch_id: write_updates(batch, updates, batch_id, ["cluster"]))
     return run(writer, folders.checkpoint, available_now)
 
 
-def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_region_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    folders = StreamFolders(spark, "stream_region_counts")
+    folders = StreamFolders(spark, "stream_region_counts", target)
     start_region_counts(stream_table(spark, folder, "raw_statuses"), t.centres(), folders)
     return read_latest(spark, folders.out("updates"), REGION_COUNTS, ["cluster"])
 

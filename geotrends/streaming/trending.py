@@ -80,7 +80,7 @@ def start_trending(line_stream: DataFrame, folders: StreamFolders, k: int = 10,
         sinks.write_batch_parquet(sinks.chart_series(top), tops, batch_id)
         sinks.overwrite_snapshot(spark.read.parquet(f"{tops}/batch_id={batch_id}"), snapshot)
         if keep_all_counts:
-            write_updates(batch, updates, batch_id)
+            write_updates(batch, updates, batch_id, ["term"])
 
     writer = (running_term_counts(line_stream, hashtags_only).writeStream
               .outputMode("update").foreachBatch(per_batch(publish)))
@@ -100,16 +100,16 @@ def read_all_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return read_latest(spark, folders.out("count_updates"), TERM_COUNTS, ["term"])
 
 
-def trending_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def trending_terms(spark: SparkSession, folder: str, k: int = 10, target: str | None = None) -> DataFrame:
     """Running top ``k`` tokens of the status line stream, as last published."""
-    folders = StreamFolders(spark, "trending_terms")
+    folders = StreamFolders(spark, "trending_terms", target)
     start_trending(stream_table(spark, folder, "status_lines"), folders, k)
     return read_snapshot(spark, folders)
 
 
-def trending_hashtags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def trending_hashtags(spark: SparkSession, folder: str, k: int = 10, target: str | None = None) -> DataFrame:
     """Running top ``k`` tokens containing ``#``."""
-    folders = StreamFolders(spark, "trending_hashtags")
+    folders = StreamFolders(spark, "trending_hashtags", target)
     start_trending(stream_table(spark, folder, "status_lines"), folders, k, hashtags_only=True)
     return read_snapshot(spark, folders)
 

@@ -75,3 +75,11 @@ def test_text_line_stream_reads_new_files(spark, scratch):
               .format("memory").queryName("line_stream_case"))
     run(writer, os.path.join(scratch, "cp"))
     assert spark.sql("select * from line_stream_case").first()[0] == 4
+
+
+def test_envelopes_written_again_replace_the_earlier_ones(spark, sf0001, scratch):
+    from geotrends.plans import statuses
+    target = os.path.join(scratch, "envelopes")
+    first, second = (sorted(map(tuple, statuses.write_post_envelopes(spark, sf0001, target=target).collect()), key=repr)
+                     for _ in range(2))
+    assert first == second and sorted(os.listdir(target)) == ["v1", "v2"]

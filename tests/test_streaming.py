@@ -235,3 +235,39 @@ def test_each_batch_and_console_preview(spark, scratch):
         sorted([status_line(1, "a"), "plain"])
     query = preview_batches(stream_folder(spark, landing, STATUS_LINE), os.path.join(scratch, "c2"), rows=1)
     assert query.lastProgress["numInputRows"] == 2
+
+
+def test_jobs_continue_in_their_target(spark, scratch):
+    table, target = os.path.join(scratch, "status_lines.parquet"), os.path.join(scratch, "job")
+    land(spark, table, line_rows([status_line(1, "a"), status_line(2, "b")]))
+    assert [(r.term, r.term_count) for r in trending.trending_terms(spark, scratch, target=target).collect()] == \
+        [("a", 1), ("b", 1)]
+    land(spark, table, line_rows([status_line(3, "b")], start=5))
+    assert [(r.term, r.term_count) for r in trending.trending_terms(spark, scratch, target=target).collect()] == \
+        [("b", 2), ("a", 1)]
+
+
+def test_a_folder_with_other_files_is_no_target(spark, scratch):
+    import pytest
+    land(spark, os.path.join(scratch, "other"), line_rows(["x"]))
+    with pytest.raises(ValueError):
+        StreamFolders(spark, "t", base=scratch)
+
+
+def test_updates_are_folded_and_replays_change_nothing(spark, scratch):
+    from geotrends.streaming.runner import read_latest, write_updates
+    schema = line_jobs.LANGUAGE_COUNTS
+    batches = [[("en", 1), ("es", 1)], [("en", 2)], [("fr", 1)], [], [("es", 5)]]
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        write_updates(spark.createDataFrame(batches[batch_id], schema), scratch, batch_id, ["lang"], batches_per_fold=2)
+    assert sorted(os.listdir(scratch + "/folded")) == ["until=1", "until=3"]
+    got = read_latest(spark, scratch, schema, ["lang"])
+    assert sorted(map(tuple, got.collect())) == [("en", 2), ("es", 5), ("fr", 1)]
+    read = {f.split("/")[-2] for f in got.inputFiles()}
+    assert read == {"until=3", "batch_id=4"}
+
+
+def test_dedupe_runs_without_python(spark, scratch):
+    land(spark, scratch, line_rows([status_line(1, "x")]))
+    plan = line_jobs.first_arrivals(stream_folder(spark, scratch, STATUS_LINE))._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "Python" not in plan
