@@ -18,9 +18,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from geotrends.plans import archive, lines, regions, statuses
-from geotrends.streaming import line_jobs, status_jobs, trending
+from geotrends.streaming import line_jobs, live_map, status_jobs, trending
 
-MODULES = [statuses, archive, regions, lines, status_jobs, trending, line_jobs]
+MODULES = [statuses, archive, regions, lines, status_jobs, live_map, trending, line_jobs]
 
 
 def available_jobs() -> dict:
