@@ -38,6 +38,21 @@ def test_neighbours_equal_brute_force(spark):
         assert [s for _, s in near] == pytest.approx([scores[query, i] for i in want])
 
 
+@pytest.mark.parametrize("inner", [2, 24])
+def test_neighbours_are_found_in_tables_of_many_blocks(spark, monkeypatch, inner):
+    """Vectors near a plane need few blocks, vectors without structure need all."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(3000, inner)) @ np.linalg.qr(random.normal(size=(24, inner)))[0].T
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -2
+    true = {(20 * q, int(i)) for q, near in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in near}
+    assert len(rows) == 3000 and len(true & {(r.query_id, r.vec_id) for r in rows}) >= 0.9 * len(true)
+
+
 def test_neighbours_of_nothing(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(empty, F.col("vec_id") % 20 == 0).collect() == []
