@@ -2,11 +2,14 @@
 
 Documents are ordered by a hash of their text and cut into contiguous shards. The largest
 shard is made as small as the order allows: a binary search looks for the smallest capacity
-at which filling shards greedily needs no more than the wanted number.
+at which filling shards greedily needs no more than the wanted number. Within that capacity each
+shard is cut at its fair share of what is left. A group that needs the capacity for itself gets
+a shard of its own, and the groups before and after it are dealt evenly to the other shards.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import reduce
 
 import numpy as np
@@ -23,24 +26,60 @@ GROUP_BITS = 16
 SLOT_CELLS = 1024
 
 
-def cuts(sizes: np.ndarray, shards: int) -> list[int]:
-    """First group of each shard after the first, for the smallest possible largest shard."""
+def capacity(sizes: np.ndarray, shards: int) -> int:
+    """Size of the largest shard when it is as small as possible."""
     ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
-    def starts(capacity: int) -> list[int]:
-        found = [0]
-        while found[-1] < len(sizes) and len(found) <= shards:
-            found.append(int(np.searchsorted(ends, ends[found[-1]] + capacity, side="right")) - 1)
-        return found
+    def fits(limit: int) -> bool:
+        at = 0
+        for _ in range(shards):
+            at = int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1
+        return at == len(sizes)
 
     low, high = int(sizes.max(initial=0)), int(ends[-1])
     while low < high:
         middle = (low + high) // 2
-        if starts(middle)[-1] >= len(sizes):
-            high = middle
-        else:
-            low = middle + 1
-    return starts(low)[1:-1]
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+    return low
+
+
+def fair_cuts(sizes: np.ndarray, shards: int, limit: int) -> list[int]:
+    """First group of each shard after the first, each near its fair share and none above ``limit``."""
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    # The groups from tails[n] on fit into n shards.
+    tails = [len(sizes)]
+    for _ in range(shards - 1):
+        tails.append(int(np.searchsorted(ends, ends[tails[-1]] - limit)))
+    found = [0]
+    for later in range(shards - 1, 0, -1):
+        start = found[-1]
+        fair = ends[start] + (ends[-1] - ends[start]) / (later + 1)
+        cut = int(np.searchsorted(ends, fair))
+        cut -= int(fair - ends[cut - 1] < ends[cut] - fair)
+        furthest = int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1
+        found.append(min(max(cut, start + 1, tails[later]), furthest, len(sizes) - later))
+    return found[1:]
+
+
+def cuts(sizes: np.ndarray, shards: int) -> list[int]:
+    """First group of each shard after the first, for the smallest possible largest shard.
+
+    No shard stays empty unless there are fewer groups than shards. Sizes must be positive.
+    """
+    shards = min(shards, len(sizes))
+    if shards < 2:
+        return []
+    limit, largest = capacity(sizes, shards), int(sizes.argmax())
+    if sizes[largest] < limit:
+        return fair_cuts(sizes, shards, limit)
+    before, after, others = sizes[:largest], sizes[largest + 1:], shards - 1
+    # Each side gets a shard if it has a group, and no more shards than groups.
+    fewest = max(min(1, len(before)), others - len(after))
+    most = min(others - min(1, len(after)), len(before))
+    even = fewest + bisect_left(range(fewest, most), True, key=lambda n: capacity(before, n) <= capacity(after, others - n))
+    count = min(max(fewest, even - 1), even, key=lambda n: max(capacity(before, n), capacity(after, others - n)))
+    own = [largest] * bool(len(before)) + [largest + 1] * bool(len(after))
+    return cuts(before, count) + own + [largest + 1 + cut for cut in cuts(after, others - count)]
 
 
 def text_size() -> Column:

@@ -111,6 +111,29 @@ def test_shards_are_as_small_as_the_order_allows():
     assert largest == next(limit for limit in range(max(sizes), sum(sizes) + 1) if parts(limit) <= shards)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.2, 0.33, 0.9])
+@pytest.mark.parametrize("place", [0, 1, 700, 2000])
+def test_a_large_group_leaves_no_shard_empty(share, place):
+    sizes = np.random.default_rng(4).integers(50, 150, 2000)
+    others = sizes.sum()
+    sizes = np.insert(sizes, place, int(others * share / (1 - share)))
+    parts = [part.sum() for part in np.split(sizes, sharding.cuts(sizes, 16))]
+    assert len(parts) == 16 and min(parts) > 0 and max(parts) == sizes[place]
+    # One group alone before the large one takes a whole shard.
+    assert sorted(parts)[-2] <= 1.1 * others / (14 if place == 1 else 15)
+
+
+def test_shards_are_all_used_within_the_smallest_capacity():
+    source = np.random.default_rng(6)
+    for _ in range(300):
+        sizes = source.integers(1, source.choice([3, 20, 1000]), source.integers(1, 30))
+        sizes[source.integers(0, len(sizes), 2)] *= source.integers(1, 50)
+        shards = int(source.integers(1, 12))
+        parts = [part.sum() for part in np.split(sizes, sharding.cuts(sizes, shards))]
+        assert len(parts) == min(shards, len(sizes)) and min(parts) > 0
+        assert max(parts) == sharding.capacity(sizes, shards)
+
+
 def test_shards_keep_equal_texts_together(spark):
     texts = odd_texts()[:-1] + ["copy"] * 40 + [" ".join(words(i, 20)) for i in range(300)]
     rows = sharding.shard_documents(documents(spark, texts), 4).collect()
