@@ -19,8 +19,9 @@ from geotrends.llm import tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# A changed word moves several bits of a short item's fingerprint.
-RADIUS = 15
+# A changed word moves several bits of a short item's fingerprint. Of random texts just similar
+# enough, fewer than one in 10,000 differ in more bits than this.
+RADIUS = 23
 BLOCK_EDGES = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
 LANES = 0x0001000100010001
 

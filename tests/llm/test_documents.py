@@ -81,6 +81,15 @@ def test_benchmark_items_are_found_in_any_dress(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(0, 7, 1.0), (1, 7, 1.0), (5, 7, 1.0)]
 
 
+def test_benchmark_items_are_found_with_many_words_changed(spark):
+    items = [words(1000 + i, 22 + i % 100) for i in range(600)]
+    # As many changed words at the end as a similarity of 0.8 allows.
+    texts = [item[:-((len(item) - 4) // 9)] + words(5000 + i, (len(item) - 4) // 9, "klmnop") for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, [" ".join(text) for text in texts]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(600)]
+
+
 def test_fingerprints_within_the_radius_share_a_block(spark):
     source = random.Random(5)
     rows = []
