@@ -4,7 +4,8 @@ Items and documents are compared as words in lower case without punctuation. A w
 as an item is fingerprinted with a 64-bit SimHash of its words. The fingerprint is cut into
 one block more than the allowed number of differing bits, so two fingerprints within that
 radius agree in at least one block and meet in a join on it. What meets is then compared
-exactly, by the weighted Jaccard similarity of its five-word shingles.
+exactly, by the weighted Jaccard similarity of its five-word shingles. A document shorter than
+an item is one window as a whole.
 
 A window can only be as similar as wanted when most of its shingles occur in some item of its
 length, so only such windows are fingerprinted.
@@ -77,7 +78,8 @@ def similarity(left: str, right: str) -> Column:
 def windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Item-sized windows of the documents whose shingles mostly occur in items of that length.
 
-    Returns (doc_id, length, start, words), where words are hashes.
+    Returns (doc_id, length, start, words), where words are hashes and length is the item's. A
+    document with fewer words has one window, which holds them all.
     """
     known = items.select("length", F.explode("shingles").alias("shingle")).distinct()
     # Explode_outer: the inner form would hash every text a second time to drop empty arrays.
@@ -97,7 +99,7 @@ def windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     return (docs.select("doc_id", "text").join(hits, "doc_id")
             .withColumn("all", word_hashes("text"))
             .select("doc_id", "length", F.explode_outer(F.expr(
-                "transform(filter(starts, s -> s + length <= size(all)), s -> "
+                "transform(filter(starts, s -> s = 0 or s + length <= size(all)), s -> "
                 "struct(s as start, slice(all, s + 1, length) as words))")).alias("window"))
             .select("doc_id", "length", "window.*").filter("start is not null"))
 

@@ -81,6 +81,17 @@ def test_benchmark_items_are_found_in_any_dress(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(0, 7, 1.0), (1, 7, 1.0), (5, 7, 1.0)]
 
 
+def test_benchmark_items_are_found_in_shorter_documents(spark):
+    item = words(21, 50)
+    texts = [item[:-1], item[1:], item[4:-5], item[:20] + item[21:], item[:40], item[:25]]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, [" ".join(text) for text in texts]), benchmark).collect()
+    # Of the item's 46 shingles; a word left out inside takes five and adds four.
+    want = {0: 45 / 46, 1: 45 / 46, 2: 37 / 46, 3: 41 / 50}
+    assert {r.doc_id: r.similarity for r in found} == pytest.approx(want)
+    assert {r.start_word for r in found} == {0}
+
+
 def test_benchmark_items_are_found_with_many_words_changed(spark):
     items = [words(1000 + i, 22 + i % 100) for i in range(600)]
     # As many changed words at the end as a similarity of 0.8 allows.
