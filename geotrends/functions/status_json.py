@@ -20,6 +20,9 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _ISO_SECOND = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
+# The field that marks the end of a line while it is parsed.
+_LINE_END = "end_of_line"
+
 
 def _loose(kind: T.DataType) -> T.DataType:
     """The type to parse with: strings as variants, which keep what the JSON type was."""
@@ -41,13 +44,17 @@ def _strict(value: Column, kind: T.DataType) -> Column:
 def parsed_object(value: str, schema: T.StructType) -> Column:
     """An array of one struct: the line parsed as a JSON object, null when it is not exactly one.
 
-    The line is parsed as the only element of an array, which refuses anything after the
-    object. Exploding the result (``explode_outer``) lets several columns and filters share
-    one parse.
+    The line is parsed as the first element of an array that ends with a digest of the line.
+    The parser stops at the bracket that closes the array, so a line that closes it early
+    hides whatever follows; then the digest is missing, and the line is refused. Exploding the
+    result (``explode_outer``) lets several columns and filters share one parse.
     """
-    wrapped = F.concat(F.lit("["), F.col(value), F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(_loose(schema)), JSON_OPTIONS)
-    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, _strict(found[0], schema)))
+    end = F.md5(F.col(value).cast("binary"))
+    wrapped = F.concat(F.lit("["), F.col(value), F.lit(f',{{"{_LINE_END}":"'), end, F.lit('"}]'))
+    elements = T.StructType([*_loose(schema).fields, T.StructField(_LINE_END, T.StringType())])
+    parsed = F.from_json(wrapped, T.ArrayType(elements), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda found: F.when(
+        (F.size(found) == 2) & (found[1][_LINE_END] == end), _strict(found[0], schema)))
 
 
 def iso_timestamp(text: Column) -> Column:

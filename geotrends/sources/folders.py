@@ -27,3 +27,10 @@ def finished_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]
     numbered = [(name, name.removeprefix(prefix)) for name in child_names(spark, folder) if name.startswith(prefix)]
     return sorted(int(number) for name, number in numbered
                   if number.isdigit() and path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The last completely written ``v<number>`` folder in ``folder``, or ``folder`` itself when it has none."""
+    finished = set(finished_numbers(spark, folder, "v"))
+    named = {int(name[1:]): name for name in child_names(spark, folder) if name[1:].isdigit() and name[0] == "v"}
+    return f"{folder.rstrip('/')}/{named[max(finished)]}" if finished else folder

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends.sources import schemas
+from geotrends.sources.tables import flatten_envelopes, read_envelopes
 
 
 def append_json(posts: DataFrame, path: str) -> None:
@@ -44,8 +45,7 @@ def write_envelopes(posts: DataFrame, path: str, posts_per_file: int = 1000) ->
 
 def read_envelope_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read envelope files back and flatten them to one row per post."""
-    envelopes = spark.read.schema(schemas.ENVELOPE).option("encoding", "UTF-8").json(path)
-    return envelopes.select(F.inline("tweets")).select(*schemas.POST_COLUMNS)
+    return flatten_envelopes(read_envelopes(spark, path, multi_line=False))
 
 
 def write_batch_text(batch: DataFrame, folder: str, batch_id: int, column: str = "value") -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrends.sources import schemas
+from geotrends.sources.folders import newest_version
 
 
 def table_path(folder: str, name: str) -> str:
@@ -81,9 +82,12 @@ def stream_text_lines(spark: SparkSession, folder: str | None = None, *, host: s
 
 
 def read_envelopes(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read archive envelope files: each is one UTF-8 JSON object with a ``tweets`` list."""
+    """Read archive envelope files: each is one UTF-8 JSON object with a ``tweets`` list.
+
+    Of a folder that holds numbered versions, the newest finished one is read.
+    """
     return (spark.read.schema(schemas.ENVELOPE).option("multiLine", multi_line)
-            .option("encoding", "UTF-8").json(path))
+            .option("encoding", "UTF-8").json(newest_version(spark, path)))
 
 
 def read_json_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,16 @@ def test_a_line_must_be_exactly_one_object(spark):
     assert parse(spark, '{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '[{"id":1}]', '{"id":1', "", None) == []
 
 
+def test_text_after_the_object_is_refused_in_every_form(spark):
+    # Made-up lines that close more brackets than they open, or hold more than one value.
+    endings = ["]", "] junk", "]]", "}", "}]", "}} junk", '],[{"id":2}', ",", ",5", ',{"end_of_line":"x"}', '],"a":[{"id":2}',
+               ',{"end_of_line":"x"}] junk', "//", "/* note */", " x", "\\", '"']
+    assert parse(spark, *['{"id":1,"text":"a"}' + ending for ending in endings]) == []
+    assert [r.id for r in parse(spark, '{"id":1}  ', ' \t{"id":2}', '{"id":3,"end_of_line":"x"}')] == [1, 2, 3]
+    # A key that repeats takes its last value, and a field named like the marker is a field.
+    assert [r.id for r in parse(spark, '{"id":1,"id":2}')] == [2]
+
+
 def test_text_that_is_no_string_has_no_tokens(spark):
     rows = spark.createDataFrame([('{"text":7}',), ('{"text":{"a":1}}',), ('{"text":"a b"}',)], "value string")
     assert sorted(r.term for r in lines.line_text_tokens(rows).collect()) == ["a", "b"]

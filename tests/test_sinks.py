@@ -78,8 +78,12 @@ def test_text_line_stream_reads_new_files(spark, scratch):
 
 
 def test_envelopes_written_again_replace_the_earlier_ones(spark, sf0001, scratch):
-    from geotrends.plans import statuses
+    from geotrends.plans import archive, statuses
     target = os.path.join(scratch, "envelopes")
     first, second = (sorted(map(tuple, statuses.write_post_envelopes(spark, sf0001, target=target).collect()), key=repr)
                      for _ in range(2))
     assert first == second and sorted(os.listdir(target)) == ["v1", "v2"]
+    # An unfinished version is passed over, and jobs on archive files read the newest one once.
+    os.makedirs(os.path.join(target, "v3"))
+    features = archive.archive_file_features(spark, target)
+    assert sorted(r.tweet_id for r in features.collect()) == sorted(row[0] for row in second)
