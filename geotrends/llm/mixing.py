@@ -1,6 +1,6 @@
 """Mixing sources so that each gives its share of the words.
 
-The mix is a sequence of slots of equal length. A low-discrepancy sequence (multiples of the
+The mix is a sequence of slots of equal length, but for the last one of each source. A low-discrepancy sequence (multiples of the
 golden ratio) says which source fills a slot, so every stretch of the mix holds the sources
 in nearly the wanted proportions. The documents of a source lie end to end in shuffled order,
 repeated when more words are wanted than it has, and the n-th slot of a source takes the n-th
@@ -59,27 +59,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
             .select("source", "source_no", "source_size", "target", "low", "high"))
 
 
-def slot_sources(spark: SparkSession, slots: int, targets: DataFrame) -> DataFrame:
-    """The source of every slot and the slot's rank among those of its source."""
+def slot_sources(spark: SparkSession, slots: int, targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """The source of every slot and the slot's rank among those of its source.
+
+    The sequence gives each source about as many slots as its target takes. Surplus ones stay
+    empty, and what a source lacks, such as the only slot of a very small one, follows at the end.
+    """
     slot = F.col("slot")
     # The product is split so that a large slot number keeps the digits after the point.
     far = (F.floor(slot / SLOT_CHUNK) * (SLOT_CHUNK * GOLDEN % 1)) % 1
     point = (far + (slot % SLOT_CHUNK) * GOLDEN) % 1
-    parts = targets.filter("high > low").select(
-        "source_no", "low", "high",
-        F.explode(F.sequence(F.floor(F.col("low") * PARTS), F.floor(F.col("high") * PARTS))).alias("part"))
+    wanted = targets.filter("target > 0").select("source_no", "low", "high", F.ceil(F.round("target") / block).alias("wanted"))
+    parts = wanted.withColumn("part", F.explode(F.sequence(F.floor(F.col("low") * PARTS), F.floor(F.col("high") * PARTS))))
     chosen = (spark.range(slots).select(F.col("id").alias("slot")).withColumn("point", point)
               .withColumn("part", F.floor(F.col("point") * PARTS))
-              .join(parts, "part").filter("point >= low and point < high").select("slot", "source_no"))
-    return with_totals_before(chosen, "source_no", F.floor(slot / SLOT_CHUNK), ["slot"], {"block": F.lit(1)})
+              .join(parts, "part").filter("point >= low and point < high").select("slot", "source_no", "wanted"))
+    ranked = tables.stored(with_totals_before(chosen, "source_no", F.floor(slot / SLOT_CHUNK), ["slot"], {"block": F.lit(1)})
+                           .filter("block < wanted").select("slot", "source_no", "block"), "mix-slots")
+    given = ranked.groupBy("source_no").agg(F.count("*").alias("given"))
+    sources = targets.count()
+    late = (wanted.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0))).filter("given < wanted")
+            .withColumn("block", F.explode(F.sequence("given", F.col("wanted") - 1)))
+            .withColumn("slot", slots + (F.col("block") - F.col("given")) * sources + F.col("source_no")))
+    return ranked.unionByName(late.select("slot", "source_no", "block"))
 
 
 def mix_schedule(placed: DataFrame, slots: DataFrame, block: int = BLOCK_WORDS, passes: int = MOST_PASSES) -> DataFrame:
     """What fills each slot: rows (slot, source_no, place, doc_id, first_word, words).
 
     ``placed`` has the documents with their ``place`` and first word position ``start`` in
-    the shuffled row of their source. A block that reaches past the last allowed pass is
-    shorter, or empty.
+    the shuffled row of their source. A source's last block ends at its target.
     """
     begin = F.col("pass") * F.col("source_size") + F.col("start")
     first = F.greatest("begin", F.col("block") * block)
@@ -89,7 +98,8 @@ def mix_schedule(placed: DataFrame, slots: DataFrame, block: int = BLOCK_WORDS,
                                                       F.floor((F.col("begin") + F.col("size") - 1) / block))))
             .join(slots, ["source_no", "block"])
             .select("slot", "source_no", "place", "doc_id", (first - F.col("begin")).alias("first_word"),
-                    (F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block) - first).alias("words")))
+                    (F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block, F.round("target").cast("long"))
+                     - first).alias("words")).filter("words > 0"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

@@ -178,11 +178,36 @@ def test_mix_meets_its_targets(spark):
         part[2] += row.taken
     assert sum(target for target, _, _ in by_source.values()) == pytest.approx(1.5 * total)
     for target, size, taken in by_source.values():
-        assert target <= 2 * size + 1e-6 and abs(taken - target) <= 4 * mixing.BLOCK_WORDS
+        assert target <= 2 * size + 1e-6 and abs(taken - target) <= 0.5
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_documents(documents(spark, texts, sources=sources)).collect()))
     assert mixing.mix_documents(documents(spark, [])).collect() == []
 
 
+def plain_targets(sizes):
+    """Deal 150% of all words by weight, again and again, until no source has more than twice its own."""
+    weights = {name: (3, 1, 2)[i % 3] for i, name in enumerate(sorted(sizes, key=lambda name: (name is None, name or "")))}
+    left, targets = 1.5 * sum(sizes.values()), {}
+    while True:
+        open_sources = [name for name in sizes if name not in targets]
+        share = left / (sum(weights[name] for name in open_sources) or 1)
+        full = [name for name in open_sources if share * weights[name] > 2 * sizes[name]]
+        if not full:
+            return targets | {name: share * weights[name] for name in open_sources}
+        for name in full:
+            targets[name] = 2.0 * sizes[name]
+            left -= targets[name]
+
+
+def test_small_sources_get_their_share(spark):
+    sizes = {"a": 20_000, "b": 1, "c": 7, "d": 20, "e": 65, "f": 100, "g": 9_000, None: 3}
+    texts = [" ".join(words(i, size)) for i, size in enumerate(sizes.values())]
+    rows = mixing.mix_documents(documents(spark, texts, sources=list(sizes))).collect()
+    expected = plain_targets(sizes)
+    for row in rows:
+        target = expected[list(sizes)[row.doc_id]]
+        assert row.target == pytest.approx(target) and abs(row.taken - target) <= 0.5
+
+
 def test_languages_of_single_and_mixed_texts(spark):
     letters = {"xx": "abcde", "yy": "klmno", "zz": "uvwxy"}
     langs = [list(letters)[i % 3] for i in range(60)]
