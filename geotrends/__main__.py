@@ -18,9 +18,10 @@ import inspect
 from pyspark.sql import SparkSession
 
 from geotrends.plans import archive, lines, networks, regions, statuses
-from geotrends.streaming import line_jobs, live_map, status_jobs, trending
+from geotrends.streaming import alert_positions, line_jobs, live_map, status_jobs, trending
 
-MODULES = [statuses, networks, archive, regions, lines, status_jobs, live_map, trending, line_jobs]
+MODULES = [statuses, networks, archive, regions, lines, status_jobs, live_map, alert_positions,
+           trending, line_jobs]
 
 
 def available_jobs() -> dict:

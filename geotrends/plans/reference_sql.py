@@ -522,4 +522,29 @@ p AS (SELECT n.*, CAST(coalesce((SELECT sum(b.statuses) FROM n b WHERE b.cluster
 SELECT * FROM p WHERE statuses >= 3 AND 8 * statuses >= previous_day
   AND hour >= (SELECT min(hour) FROM n) + INTERVAL 24 HOUR"""
 
-ALL.update({"region_moves": REGION_MOVES, "regional_keyword_spikes": REGIONAL_KEYWORD_SPIKES})
+SUGGEST_WATCH_TERMS = f"""WITH {_STATUSES[1:]},
+p AS (SELECT user_id, {_contains_any('full_text', 'relief', True)} AS hit, string_split({_clean('full_text')}, ' ') AS words
+      FROM s WHERE en_not_rt AND user_id IS NOT NULL AND full_text IS NOT NULL),
+n AS (SELECT count(DISTINCT user_id) FILTER (hit) AS ta, count(DISTINCT user_id) FILTER (NOT hit) AS tb FROM p),
+w AS (SELECT word, count(DISTINCT user_id) FILTER (hit) AS a, count(DISTINCT user_id) FILTER (NOT hit) AS b
+      FROM (SELECT user_id, hit, unnest(words) AS word FROM p)
+      WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
+        AND NOT EXISTS (SELECT 1 FROM watch_terms t WHERE t.set_name = 'relief' AND contains(word, {_lower('t.term')}))
+      GROUP BY word),
+g AS (SELECT word, a AS hit_users, b AS other_users,
+        2 * (a * ln(a / (ta * (a + b) / (ta + tb))) + CASE WHEN b > 0 THEN b * ln(b / (tb * (a + b) / (ta + tb))) ELSE 0 END) AS score
+      FROM w, n WHERE a * tb > b * ta)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, word) AS INTEGER) AS rank, word, hit_users, other_users, score
+FROM g ORDER BY rank LIMIT 50"""
+
+LIVE_ALERT_POSITIONS = f"""WITH {_PARSED[1:]}, {_STATUSES[1:]},
+a AS (SELECT line_id, id, user_id, created_at FROM ps WHERE lang = 'en' AND NOT coalesce(retweeted, false)
+        AND created_at IS NOT NULL AND user_id IS NOT NULL AND {_contains_any('full_text', 'relief', True)}),
+v AS (SELECT user_id, {_UTC} AS seen_at, lon, lat FROM s
+      WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND NOT coalesce(retweeted, false) AND lon IS NOT NULL AND lat IS NOT NULL),
+m AS (SELECT a.*, v.lon, v.lat, v.seen_at, row_number() OVER (PARTITION BY line_id ORDER BY v.seen_at DESC, v.lon, v.lat) AS k
+      FROM a JOIN v ON a.user_id = v.user_id AND v.seen_at <= a.created_at AND v.seen_at >= a.created_at - INTERVAL 24 HOUR)
+SELECT line_id, id, user_id, created_at, lon, lat, seen_at FROM m WHERE k = 1"""
+
+ALL.update({"region_moves": REGION_MOVES, "regional_keyword_spikes": REGIONAL_KEYWORD_SPIKES,
+            "suggest_watch_terms": SUGGEST_WATCH_TERMS, "live_alert_positions": LIVE_ALERT_POSITIONS})

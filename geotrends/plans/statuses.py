@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrends import session
 from geotrends.functions import text
-from geotrends.operators import hashtags, ingest, lookups, movements, quality, statuses, users
+from geotrends.operators import hashtags, ingest, lookups, movements, quality, statuses, suggestions, users
 from geotrends.operators.clustering import assign_clusters
 from geotrends.operators.layout import explode_items
 from geotrends.plans.common import Tables, write_parquet
@@ -207,3 +207,10 @@ def regional_keyword_spikes(spark: SparkSession, folder: str, set_name: str = "r
     # Written once, as the first hour and the comparison both read it.
     out = session.run_folder(spark, "regional_keyword_spikes") + "/hourly"
     return movements.spikes(write_parquet(movements.hourly_statuses(hits), out))
+
+
+def suggest_watch_terms(spark: SparkSession, folder: str, set_name: str = "relief", k: int = 50) -> DataFrame:
+    """Words that people use in posts with a term of ``set_name`` far more than in other posts."""
+    t = Tables(spark, folder)
+    counts = suggestions.word_authors(t.raw_statuses, t.terms(set_name, lowercase=True), t.stop_words())
+    return suggestions.suggested_terms(write_parquet(counts, session.run_folder(spark, "suggest_watch_terms") + "/words"), k)

@@ -7,7 +7,7 @@ import pytest
 from geotrends.plans import archive, lines, regions, statuses
 from geotrends.plans.reference_sql import ALL, RUNNING_TERM_COUNTS
 from geotrends.sources.tables import stream_table
-from geotrends.streaming import line_jobs, status_jobs, trending
+from geotrends.streaming import alert_positions, line_jobs, status_jobs, trending
 from geotrends.streaming.runner import StreamFolders
 from tests.compare import diff, duckdb_rows
 
@@ -19,7 +19,7 @@ JOBS = {
         "top_users", "user_home_region", "top_hashtags_by_cluster", "keyword_daily_trend", "filter_track_terms",
         "ingest_posts", "write_post_envelopes", "preview_posts", "validate_statuses", "user_bursts",
         "approx_top_hashtags", "hourly_top_hashtags", "dedupe_statuses", "region_moves",
-        "regional_keyword_spikes"]},
+        "regional_keyword_spikes", "suggest_watch_terms"]},
     **{name: getattr(archive, name) for name in [
         "post_features", "filter_keyword_hits", "hashtag_stats", "keyword_max", "count_tokens",
         "merge_archive_posts", "archive_duplicate_posts"]},
@@ -29,6 +29,7 @@ JOBS = {
         "regional_top_words_fused", "infer_cluster_unlocated"]},
     "ingest_posts_stream": status_jobs.ingest_posts_stream,
     "stream_region_counts": status_jobs.stream_region_counts,
+    "live_alert_positions": alert_positions.live_alert_positions,
     "trending_terms": trending.trending_terms,
     "trending_hashtags": trending.trending_hashtags,
     "parse_status_lines": lines.parse_status_lines,
@@ -58,7 +59,8 @@ def test_running_counts_match_reference(spark, sf001):
 
 @pytest.mark.parametrize("name", ["ingest_posts", "parse_status_lines", "stream_dedupe_statuses", "post_features", "regional_top_words_supplied",
                                   "hashtag_cooccurrence", "user_bursts", "regional_top_words_fused",
-                                  "infer_cluster_unlocated", "duplicate_deliveries"])
+                                  "infer_cluster_unlocated", "duplicate_deliveries", "suggest_watch_terms",
+                                  "live_alert_positions"])
 def test_matches_reference_on_odd_rows(spark, odd, name):
     got = JOBS[name](spark, odd).collect()
     assert not diff(got, duckdb_rows(odd, ALL[name]))
