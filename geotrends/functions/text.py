@@ -120,17 +120,49 @@ def not_stop_word(word: Column | str, stop_words: list[str]) -> Column:
     return ~_col(word).isin(stop_words)
 
 
+# Longer lists of terms are looked up instead of searched for one by one.
+SEARCHED_TERMS = 100
+
+
 def contains_any(text: Column | str, terms: list[str]) -> Column:
     """True when some term is a literal substring of ``text``; false for null text.
 
-    An empty term matches any non-null text. No terms match nothing.
+    An empty term matches any non-null text. No terms match nothing. Thousands of terms are fine:
+    of a long list, the terms of each length form a set, in which every piece of the text that
+    is as long is looked up.
     """
     t = _col(text)
     distinct = sorted(set(terms))
     if not distinct:
         return F.lit(False)
-    # One literal array instead of a chain of conditions, whose depth would follow the list.
-    return F.coalesce(F.exists(F.array(*map(F.lit, distinct)), lambda term: F.contains(t, term)), F.lit(False))
+    if "" in distinct:
+        return t.isNotNull()
+    if len(distinct) <= SEARCHED_TERMS:
+        # One literal array instead of a chain of conditions, whose depth would follow the list.
+        return F.coalesce(F.exists(F.array(*map(F.lit, distinct)), lambda term: F.contains(t, term)), F.lit(False))
+    return F.coalesce(F.exists(F.array(*_looked_up(t, distinct, "exists")), lambda hit: hit), F.lit(False))
+
+
+def _looked_up(text: Column, terms: list[str], function: str) -> list[Column]:
+    """``exists`` or ``filter`` over the pieces of ``text`` that are terms, for each length of a term."""
+    by_length: dict[int, list[str]] = {}
+    for term in terms:
+        by_length.setdefault(len(term), []).append(term)
+    # The condition is SQL text, as thousands of single literals take long to make.
+    return [F.call_function(function, _pieces(text, length), F.expr(f"piece -> piece in ({', '.join(map(_literal, same))})"))
+            for length, same in sorted(by_length.items())]
+
+
+def _pieces(text: Column, length: int) -> Column:
+    """All parts of ``text`` with this many characters; a shorter text is its own only part."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(text) - length + 1))
+    return F.transform(starts, lambda start: F.substring(text, start, F.lit(length)))
+
+
+def _literal(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    # A dollar sign could begin a variable.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def matching_terms(text: Column | str, terms: list[str]) -> Column:
@@ -139,4 +171,8 @@ def matching_terms(text: Column | str, terms: list[str]) -> Column:
     distinct = sorted(set(terms))
     if not distinct:
         return F.array().cast("array<string>")
+    if len(distinct) > SEARCHED_TERMS:
+        empty = F.array(F.when(t.isNotNull() & F.lit("" in distinct), F.lit("")))
+        found = F.flatten(F.array(*_looked_up(t, [term for term in distinct if term], "filter")))
+        return F.array_sort(F.array_distinct(F.array_compact(F.concat(empty, F.coalesce(found, F.array().cast("array<string>"))))))
     return F.array_compact(F.array(*[F.when(t.contains(F.lit(term)), F.lit(term)) for term in distinct]))

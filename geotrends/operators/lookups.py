@@ -15,7 +15,7 @@ from geotrends.functions.geo import Box
 
 MAX_STOP_WORDS = 100_000
 MAX_CENTRES = 1_024
-MAX_TERMS = 10_000
+MAX_TERMS = 1_000_000
 MAX_BOXES = 10_000
 
 

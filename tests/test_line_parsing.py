@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from geotrends.functions.text import contains_any
 from geotrends.operators import lines
 from geotrends.sources.tables import stream_table
 from geotrends.streaming import trending
@@ -76,9 +75,3 @@ def test_top_terms_survive_a_lost_snapshot(spark, scratch):
     arrive("c")
     top = trending.read_snapshot(spark, folders).orderBy("rank").collect()
     assert [(r.term, r.term_count) for r in top] == [("a", 3), ("b", 2), ("c", 1)]
-
-
-def test_thousands_of_terms(spark):
-    terms = [f"term{i}x" for i in range(20_000)]
-    rows = spark.createDataFrame([("has term19999x",), ("has none",), (None,)], "text string")
-    assert [r[0] for r in rows.select(contains_any("text", terms)).collect()] == [True, False, False]

@@ -85,3 +85,19 @@ def test_whitespace_and_punctuation_steps(spark):
     assert one(spark, text.normalize_whitespace("t"), None) is None
     assert one(spark, text.strip_punctuation(text.normalize_whitespace("t")), "A , b 3.5") == "a  b 35"
     assert one(spark, text.strip_punctuation("t"), "https://t.example/x,1.200") == "https://texample/x1200"
+
+
+def test_long_lists_of_terms_find_the_same_as_short_ones(spark):
+    # Made-up terms, some with signs that SQL gives a meaning to.
+    odd = ["it's", "back\\slash", "\\n", "line\nbreak", "%", "é😀", "a_b", "''", "${x}", "x" * 300]
+    texts = ["has term19999x", "it's", "a back\\slash", "n", "a\\nb", "a line\nbreak", "5%", "see é😀!", "axb", "a_b", "''", "${x}",
+             "x" * 299, "x" * 301, "", None, "term20000x"]
+    rows = spark.createDataFrame([(i, value) for i, value in enumerate(texts)], "id int, value string")
+    many = [f"term{i}x" for i in range(20_000)] + odd
+    got = rows.select("id", text.contains_any("value", many).alias("hit")).orderBy("id").collect()
+    assert [row.hit for row in got] == [value is not None and any(term in value for term in many) for value in texts]
+    assert rows.where(text.contains_any("value", ["", *many])).count() == len(texts) - 1
+    for terms in (many, ["", *many]):
+        matched = rows.select("id", text.matching_terms("value", terms).alias("terms")).orderBy("id").collect()
+        assert [row.terms for row in matched] == [sorted(term for term in terms if value is not None and term in value)
+                                                  for value in texts]
