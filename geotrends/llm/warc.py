@@ -103,11 +103,18 @@ def records_between(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple
             at, data = at + 1, data[1:]
             continue
         head, _, body = plain.partition(b"\r\n\r\n")
-        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        yield headers, body[:int(headers["Content-Length"])]
+        headers = fields(head)
+        yield headers, body[:int(headers.get("content-length", len(body)))]
         at, data = at + length, data[length:]
 
 
+def fields(head: bytes) -> dict[str, str]:
+    """The header fields after the first line, with names in lower case; the first of several counts."""
+    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
+    pairs = [line.partition(":") for line in lines if ":" in line]
+    return {name.strip().lower(): value.strip() for name, _, value in reversed(pairs)}
+
+
 def _member(file: pa.NativeFile, at: int, data: bytes) -> tuple[int, bytes | None]:
     """Packed length and content of the record at ``at``, where ``data`` begins; None if there is none."""
     unpacker, parts, given = zlib.decompressobj(31), [], 0
@@ -135,10 +142,13 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 def read_archives(spark: SparkSession, path: str, split: int = SPLIT_BYTES) -> DataFrame:
-    """The records of all archives under ``path``.
+    """The records of all archives under ``path``, also of other writers.
 
-    Columns: page_id, url, record_type, refers_to, payload_bytes, payload_digest (SHA-1 in
-    hexadecimal) and payload, which is null for a revisit. A folder without records gives an
+    Columns: record_id, page_id, url, record_type, refers_to_id, refers_to, payload_bytes,
+    payload_digest (SHA-1 in hexadecimal) and payload. ``page_id`` and ``refers_to`` are null for ids
+    that are not of pages written here. The payload is what follows the HTTP header, as it was
+    sent, or the whole content of records without one; it is null for a revisit, whose length
+    and digest are those that its headers state, if any. A folder without records gives an
     empty table. The path must be one that pyarrow can open on the executors.
     """
     ranges = (spark.read.format("binaryFile").load(path).filter("length > 0").select(
@@ -151,29 +161,45 @@ def read_archives(spark: SparkSession, path: str, split: int = SPLIT_BYTES) -> D
                     for head, body in records_between(file, part["start"], min(part["length"], part["start"] + split)):
                         yield pa.RecordBatch.from_pylist([_row(head, body)], schema)
 
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("payload", pa.binary())])
+    schema = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+                        ("refers_to_id", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
+                        ("payload_digest", pa.string()), ("payload", pa.binary())])
     # One task for each range; adaptive execution would put these short rows into one.
     return (ranges.repartition(max(1, ranges.count())).mapInArrow(
-        unpack, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-                "payload_digest string, payload binary"))
+        unpack, "record_id string, page_id long, url string, record_type string, refers_to_id string, refers_to long, "
+                "payload_bytes long, payload_digest string, payload binary"))
+
+
+def stated_sha1(head: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in hexadecimal, when the record states it in either usual form."""
+    kind, _, text = head.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return text.lower() if len(text) == 40 else base64.b32decode(text.upper()).hex()
 
 
 def _row(head: dict[str, str], body: bytes) -> dict:
-    def number(name: str) -> int | None:
-        text = head.get(name, "").removeprefix(f"<{ID}").removesuffix(">")
-        return int(text) if text else None
-
-    http, _, payload = body.partition(b"\r\n\r\n")
-    revisit = head["WARC-Type"] == "revisit"
-    digest = base64.b32decode(head["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    if not revisit and hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"payload of {head['WARC-Record-ID']} does not match its digest")
-    return {"page_id": number("WARC-Record-ID"), "url": head.get("WARC-Target-URI"), "record_type": head["WARC-Type"],
-            "refers_to": number("WARC-Refers-To"), "payload_digest": digest,
-            "payload_bytes": int(re.search(rb"Content-Length: ([0-9]+)", http)[1]),
-            "payload": None if revisit else payload}
+    def page(record_id: str | None) -> int | None:
+        found = re.fullmatch(f"{ID}(-?[0-9]+)", record_id or "")
+        return int(found[1]) if found else None
+
+    record_id, refers_to = (head[name].strip("<>") if name in head else None for name in ("warc-record-id", "warc-refers-to"))
+    http, payload = {}, body
+    if head.get("content-type", "").startswith("application/http"):
+        before, _, payload = body.partition(b"\r\n\r\n")
+        http = fields(before)
+    kind, digest, size = head.get("warc-type"), stated_sha1(head), http.get("content-length", "")
+    if kind == "revisit":
+        payload, length = None, int(size) if size.isdigit() else None
+    else:
+        found, length = hashlib.sha1(payload).hexdigest(), len(payload)
+        # Digests of parts sent in chunks are taken before they were cut.
+        if digest and digest != found and "transfer-encoding" not in http:
+            raise ValueError(f"payload of {record_id} does not match its digest")
+        digest = found
+    return {"record_id": record_id, "page_id": page(record_id), "url": head.get("warc-target-uri"), "record_type": kind,
+            "refers_to_id": refers_to, "refers_to": page(refers_to), "payload_digest": digest, "payload_bytes": length,
+            "payload": payload}
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

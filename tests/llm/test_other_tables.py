@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +77,32 @@ def test_archives_round_trip_over_small_splits(spark, scratch):
             assert page_id == 1 or rows[page_id].payload == (html or "").encode()
 
 
+def test_archives_of_other_writers(spark, scratch):
+    """Records written by hand as the format's standard shows them, on a made-up site."""
+    digest = base64.b32encode(hashlib.sha1(b"<p>hi</p>").digest()).decode()
+    page = "HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n<p>hi</p>"
+    records = [
+        ("warcinfo", "urn:uuid:1", "Content-Type: application/warc-fields", "software: made-up/1.0\r\nformat: WARC"),
+        ("request", "urn:uuid:2", "Content-Type: application/http; msgtype=request", "GET / HTTP/1.1\r\nHost: site.example\r\n\r\n"),
+        ("response", "urn:uuid:3", f"WARC-Payload-Digest: sha1:{digest}\r\ncontent-type:application/http;msgtype=response\r\n"
+                                   "WARC-Target-URI: http://site.example/\r\nWARC-Warcinfo-ID:\r\n <urn:uuid:1>", page),
+        ("response", "urn:uuid:4", "Content-Type: application/http", page),
+        ("revisit", "urn:uuid:5", "WARC-Refers-To: <urn:uuid:3>\r\nContent-Type: application/http", "HTTP/1.1 304 Not Modified\r\n\r\n"),
+        ("metadata", "urn:uuid:6", "WARC-Payload-Digest: md5:00", "")]
+    with open(f"{scratch}/other.warc.gz", "wb") as file:
+        for kind, name, more, body in records:
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{more}\r\nContent-Length: {len(body)}"
+            file.write(gzip.compress(f"{head}\r\n\r\n{body}\r\n\r\n".encode()))
+    for split in (50, 1 << 20):
+        rows = {row.record_id: row for row in warc.read_archives(spark, scratch, split).collect()}
+        assert [(name, rows[name].record_type) for name in sorted(rows)] == [(name, kind) for kind, name, *_ in records]
+        assert {row.page_id for row in rows.values()} == {None}
+        assert rows["urn:uuid:3"].payload == rows["urn:uuid:4"].payload == b"<p>hi</p>"
+        assert rows["urn:uuid:3"].payload_digest == rows["urn:uuid:4"].payload_digest == hashlib.sha1(b"<p>hi</p>").hexdigest()
+        assert rows["urn:uuid:3"].url == "http://site.example/" and rows["urn:uuid:1"].payload_bytes == 35
+        assert (rows["urn:uuid:5"].refers_to_id, rows["urn:uuid:5"].payload, rows["urn:uuid:5"].payload_bytes) == ("urn:uuid:3", None, None)
+
+
 def test_preferences_split_where_sides_differ(spark):
     turns = [(1, side, 0, "user", "hi") for side in ("chosen", "rejected")]
     turns += [(1, "chosen", 1, "assistant", "good"), (1, "rejected", 1, "assistant", "bad"), (1, "chosen", 2, "user", None)]
