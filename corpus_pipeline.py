@@ -32,11 +32,15 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix's documents, each as often as the mix takes from it; a part taken counts as the whole."""
+    """The mix's documents, each as often as the mix takes from it; a part taken counts as the whole.
+
+    Documents that share an id, or have none, are taken alike.
+    """
     tables.prepared(spark)
     times = (mixing.mix_documents(docs).filter("taken > 0").groupBy("doc_id")
-             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("_times")))
-    repeated = docs.join(times, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("_times")).withColumnRenamed("doc_id", "_taken"))
+    # Files of texts look small when packed, so Spark would broadcast large ones.
+    repeated = docs.hint("merge").join(times, F.col("doc_id").eqNullSafe(F.col("_taken"))).withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(*docs.columns)
 
 
