@@ -1,4 +1,4 @@
-"""Jobs on how accounts and hashtags are connected."""
+"""Jobs on how accounts, hashtags and posts are connected."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends import session
-from geotrends.operators import communities, hashtags, influence
+from geotrends.operators import communities, hashtags, hot_spots, influence, ingest
 from geotrends.plans.common import Tables, write_parquet
 
 
@@ -30,3 +30,12 @@ def hashtag_communities(spark: SparkSession, folder: str) -> DataFrame:
     pairs = hashtags.hashtag_cooccurrence(Tables(spark, folder).raw_statuses).toDF("a", "b", "weight")
     found = communities.communities(pairs, _store(spark, "hashtag_communities"))
     return found.select(F.col("node").alias("hashtag"), "community", "modularity")
+
+
+def incident_hot_spots(spark: SparkSession, folder: str, set_name: str = "relief") -> DataFrame:
+    """Places and times where several people post a term of ``set_name`` close together."""
+    t = Tables(spark, folder)
+    hits = ingest.local_english(t.raw_statuses).where(
+        ingest.keyword_hit(t.terms(set_name, lowercase=True)) & F.col("created_at").isNotNull() & F.col("user.id").isNotNull())
+    posts = hits.select("id", F.col("user.id").alias("user_id"), "created_at", "lon", "lat")
+    return hot_spots.hot_spots(posts, _store(spark, "incident_hot_spots"))

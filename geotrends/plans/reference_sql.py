@@ -546,5 +546,23 @@ m AS (SELECT a.*, v.lon, v.lat, v.seen_at, row_number() OVER (PARTITION BY line_
       FROM a JOIN v ON a.user_id = v.user_id AND v.seen_at <= a.created_at AND v.seen_at >= a.created_at - INTERVAL 24 HOUR)
 SELECT line_id, id, user_id, created_at, lon, lat, seen_at FROM m WHERE k = 1"""
 
-ALL.update({"region_moves": REGION_MOVES, "regional_keyword_spikes": REGIONAL_KEYWORD_SPIKES,
+# Every pair of posts is compared, and links are followed until no smaller number is found.
+INCIDENT_HOT_SPOTS = f"""WITH RECURSIVE {_STATUSES[1:]},
+p AS (SELECT row_number() OVER (ORDER BY id, user_id, posted, lon, lat) AS n, * FROM (
+        SELECT DISTINCT id, user_id, {_UTC} AS posted, lon, lat FROM s
+        WHERE {_LOCAL} AND created_at IS NOT NULL AND user_id IS NOT NULL AND {_contains_any('full_text', 'relief', True)})),
+near AS (SELECT a.n AS a, b.n AS b, b.user_id FROM p AS a JOIN p AS b
+         ON abs(epoch_us(a.posted) - epoch_us(b.posted)) <= 10800000000
+         AND 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 25),
+d AS (SELECT a AS n FROM near GROUP BY a HAVING count(DISTINCT user_id) >= 3),
+links AS (SELECT a, b FROM near WHERE a IN (FROM d) AND b IN (FROM d)),
+walk AS (SELECT n, n AS spot FROM d UNION SELECT links.b, walk.spot FROM walk JOIN links ON links.a = walk.n WHERE walk.spot < links.b),
+g AS (SELECT n, min(spot) AS spot FROM walk GROUP BY n),
+e AS (SELECT DISTINCT g.spot, near.b AS n FROM g JOIN near ON near.a = g.n),
+c AS (SELECT spot, count(DISTINCT id) AS statuses, count(DISTINCT user_id) AS authors FROM e JOIN p USING (n) GROUP BY spot)
+SELECT min(posted) AS started_at, max(posted) AS ended_at, avg(lon) AS lon, avg(lat) AS lat, any_value(statuses) AS statuses, any_value(authors) AS authors
+FROM g JOIN p USING (n) JOIN c USING (spot) GROUP BY spot"""
+
+ALL.update({"incident_hot_spots": INCIDENT_HOT_SPOTS, "region_moves": REGION_MOVES, "regional_keyword_spikes": REGIONAL_KEYWORD_SPIKES,
             "suggest_watch_terms": SUGGEST_WATCH_TERMS, "live_alert_positions": LIVE_ALERT_POSITIONS})

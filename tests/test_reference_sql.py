@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from geotrends.plans import archive, lines, regions, statuses
+from geotrends.plans import archive, lines, networks, regions, statuses
 from geotrends.plans.reference_sql import ALL, RUNNING_TERM_COUNTS
 from geotrends.sources.tables import stream_table
 from geotrends.streaming import alert_positions, line_jobs, status_jobs, trending
@@ -27,6 +27,7 @@ JOBS = {
         "cluster_summary", "nearest_centre_outliers", "cluster_word_counts", "cluster_legend",
         "regional_top_words_supplied", "regional_word_map", "regional_daily_top_words", "cluster_distinctive_words",
         "regional_top_words_fused", "infer_cluster_unlocated"]},
+    "incident_hot_spots": networks.incident_hot_spots,
     "ingest_posts_stream": status_jobs.ingest_posts_stream,
     "stream_region_counts": status_jobs.stream_region_counts,
     "live_alert_positions": alert_positions.live_alert_positions,
@@ -60,7 +61,7 @@ def test_running_counts_match_reference(spark, sf001):
 @pytest.mark.parametrize("name", ["ingest_posts", "parse_status_lines", "stream_dedupe_statuses", "post_features", "regional_top_words_supplied",
                                   "hashtag_cooccurrence", "user_bursts", "regional_top_words_fused",
                                   "infer_cluster_unlocated", "duplicate_deliveries", "suggest_watch_terms",
-                                  "live_alert_positions"])
+                                  "live_alert_positions", "incident_hot_spots"])
 def test_matches_reference_on_odd_rows(spark, odd, name):
     got = JOBS[name](spark, odd).collect()
     assert not diff(got, duckdb_rows(odd, ALL[name]))
