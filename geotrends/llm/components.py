@@ -1,46 +1,13 @@
-"""Connected components of a graph held as a table of links."""
+"""Connected components of links between documents, with each round's table in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geotrends.llm import tables
-
-
-def _towards_least(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Link neighbours to the least node of each neighbourhood.
-
-    With ``larger_only`` each node hands on its larger neighbours, otherwise itself and its
-    smaller ones. ``edges`` has ``node`` above ``other``.
-    """
-    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    around = both if larger_only else edges
-    least = around.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.withColumn("least", F.least("least", "node"))
-    if larger_only:
-        moved = both.filter("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-    else:
-        moved = edges.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other")).unionByName(
-            least.select("node", F.col("least").alias("other")))
-    return moved.filter("node > other").distinct()
+from geotrends.operators import grouping
 
 
 def least_connected(links: DataFrame) -> DataFrame:
-    """(node, component): the least node reachable from each node that has a larger or smaller one.
-
-    ``links`` has the columns ``a`` and ``b``. A component's least node itself has no row.
-    Each round turns neighbourhoods into stars around their least node, so the number of
-    rounds follows the logarithm of the longest chain, and no node's neighbours are gathered
-    in one place.
-    """
-    edges = tables.stored(links.filter("a <> b").select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
-    state = None
-    while True:
-        sums = F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))
-        now = edges.agg(F.count("*"), sums).first()
-        if now == state or not now[0]:
-            return edges.select("node", F.col("other").alias("component"))
-        state = now
-        edges = tables.stored(_towards_least(_towards_least(edges, True), False), "links")
+    """(node, component) as :func:`grouping.least_connected` finds them."""
+    return grouping.least_connected(links, lambda df: tables.stored(df, "links"))

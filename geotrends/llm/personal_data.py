@@ -2,10 +2,11 @@
 
 Strict patterns find mail addresses, network addresses, card numbers and phone numbers; what
 they find always counts. Looser patterns propose further spans. Several labelers, none of
-them reliable, vote on every span: the strict rule, a gazetteer of cue words and codes, the
-words before the span, and the marks around it. Expectation-maximisation over all votes
+them reliable, vote on every span: the strict rule, a gazetteer of codes, the words before the
+span, the marks around it, and the check digit of cards. Expectation-maximisation over all votes
 estimates how reliable each labeler is, and so how likely each span is personal data. A
-classifier of the span's own shape learns from these estimates and decides on the proposals.
+classifier of the span's shape, its check digit and the words before it learns from these
+estimates and decides on the proposals.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from geotrends.llm import tables
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-LABELERS = 4
-SHAPES = 6
+LABELERS = 5
+TRAITS = 9
 ACCEPTED = 0.95
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -41,6 +42,8 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon"),
     "secret": ("token", "key", "password", "secret", "passwd"),
 }
+# Words that announce numbers of other kinds.
+OTHER_NUMBERS = ("order", "invoice", "item", "part", "serial", "tracking", "ticket", "version", "isbn", "id")
 # First digits of card networks, common top-level domains and other telling beginnings or ends.
 CARD_STARTS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 DOMAIN_ENDS = (".com", ".org", ".net", ".edu", ".gov", ".io", ".de", ".fr", ".es", ".uk")
@@ -97,29 +100,38 @@ def proposed_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[
     return free
 
 
+def context(text: str, kind: int, start: int) -> tuple[bool, bool]:
+    """Whether the words before a span announce its kind, and whether they announce another number."""
+    before = re.findall("[a-z]+", text[max(0, start - 24):start].lower())
+    other = any(word in before for word in OTHER_NUMBERS)
+    return not other and any(cue in before for cue in CUES[KINDS[kind]]), other
+
+
 def votes(text: str, kind: int, start: int, end: int, strict: bool) -> int:
     """One bit for each labeler that takes the span for personal data."""
-    span, before = text[start:end], text[max(0, start - 24):start].lower()
+    span = text[start:end]
     gazetteer = {"email": span.lower().endswith(DOMAIN_ENDS), "card": digits_of(span).startswith(CARD_STARTS),
                  "phone": span.startswith(("+1", "+3", "+4", "(")), "ip": not span.startswith(("0", "127")),
                  "secret": len(set(span)) >= 10}[KINDS[kind]]
-    context = any(cue in re.findall("[a-z]+", before) for cue in CUES[KINDS[kind]])
     apart = not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum())
-    return strict | gazetteer << 1 | context << 2 | apart << 3
+    checked = KINDS[kind] == "card" and passes_luhn(digits_of(span))
+    return strict | gazetteer << 1 | context(text, kind, start)[0] << 2 | apart << 3 | checked << 4
 
 
-def shape(text: str, start: int, end: int) -> int:
-    """One bit for each trait of the span itself and of the characters beside it."""
+def traits(text: str, kind: int, start: int, end: int) -> int:
+    """One bit for each trait of the span itself and of what stands beside it."""
     span = text[start:end]
+    announced, other = context(text, kind, start)
+    wrong = KINDS[kind] == "card" and not passes_luhn(digits_of(span))
     digits = sum(c.isdigit() for c in span)
     return ((2 * digits > len(span)) | (digits == len(span)) << 1 | (len(span) >= 16) << 2
             | bool(re.search("[ .()-]", span)) << 3 | (text[start - 1:start] in ("\"", "'")) << 4
-            | any(c.isalpha() for c in span) << 5)
+            | any(c.isalpha() for c in span) << 5 | announced << 6 | other << 7 | wrong << 8)
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """All strict and proposed spans of each document, by kind and start, with votes and shapes."""
-    fields = ("kind", "start", "end", "votes", "shape")
+    """All strict and proposed spans of each document, by kind and start, with votes and traits."""
+    fields = ("kind", "start", "end", "votes", "traits")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +139,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 strict = strict_spans(text) if text else []
                 both = [(*s, True) for s in strict] + [(*s, False) for s in (proposed_spans(text, strict) if text else [])]
-                rows.append([dict(zip(fields, (*s[:3], votes(text, *s), shape(text, *s[1:3])))) for s in sorted(both)])
+                rows.append([dict(zip(fields, (*s[:3], votes(text, *s), traits(text, *s[:3])))) for s in sorted(both)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(rows, pa.list_(pa.struct([(f, pa.int32()) for f in fields])))],
                 ["doc_id", "spans"])
@@ -161,12 +173,13 @@ def bits(values: np.ndarray, width: int) -> np.ndarray:
     return (values[:, None] >> np.arange(width) & 1).astype(float)
 
 
-def train_span_classifier(kinds: np.ndarray, vote: np.ndarray, shapes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Probability of each span group from its kind and shape, by logistic regression on the estimates."""
+def train_span_classifier(kinds: np.ndarray, vote: np.ndarray, marks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Probability of each span group from its kind and traits, by logistic regression on the estimates."""
     asked = np.ones((len(vote), LABELERS))
     asked[kinds == KINDS.index("secret"), 0] = 0  # has no strict rule
+    asked[kinds != KINDS.index("card"), 4] = 0  # only cards have a check digit
     truth = labeler_estimates(bits(vote, LABELERS), asked, counts)
-    inputs = np.concatenate([np.eye(len(KINDS))[kinds], bits(shapes, SHAPES)], axis=1)
+    inputs = np.concatenate([np.eye(len(KINDS))[kinds], bits(marks, TRAITS)], axis=1)
     weights, share = np.zeros(inputs.shape[1]), counts / counts.sum()
     for _ in range(2000):
         guess = 1 / (1 + np.exp(-inputs @ weights))
@@ -175,14 +188,14 @@ def train_span_classifier(kinds: np.ndarray, vote: np.ndarray, shapes: np.ndarra
 
 
 def accepted_groups(spans: DataFrame) -> list[int]:
-    """Keys (kind and shape) of the proposals to accept, learnt from the votes on all spans."""
+    """Keys (kind and traits) of the proposals to accept, learnt from the votes on all spans."""
     groups = (spans.select(F.explode("spans").alias("s"))
-              .groupBy("s.kind", "s.votes", "s.shape").count().orderBy("kind", "votes", "shape").collect())
+              .groupBy("s.kind", "s.votes", "s.traits").count().orderBy("kind", "votes", "traits").collect())
     if not groups:
         return []
-    kinds, vote, shapes, counts = np.array([tuple(row) for row in groups]).T
-    likely = train_span_classifier(kinds, vote, shapes, counts.astype(float))
-    return sorted({int(k << SHAPES | s) for k, s, p in zip(kinds, shapes, likely) if p >= ACCEPTED})
+    kinds, vote, marks, counts = np.array([tuple(row) for row in groups]).T
+    likely = train_span_classifier(kinds, vote, marks, counts.astype(float))
+    return sorted({int(k << TRAITS | m) for k, m, p in zip(kinds, marks, likely) if p >= ACCEPTED})
 
 
 def joined(spans: Column) -> Column:
@@ -203,7 +216,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     accepted = accepted_groups(found)
     strict = F.filter("spans", lambda s: s["votes"].bitwiseAND(F.lit(1)) == 1)
     kept = F.filter("spans", lambda s: (s["votes"].bitwiseAND(F.lit(1)) == 1)
-                    | (s["kind"] * (1 << SHAPES) + s["shape"]).isin(accepted))
+                    | (s["kind"] * (1 << TRAITS) + s["traits"]).isin(accepted))
     kinds = F.transform(strict, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{name}")
               for i, name in enumerate(KINDS[:4])]

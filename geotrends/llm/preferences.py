@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotrends.llm.totals import with_totals_before
+
 TURN_START, TURN_END = "<|{role}|>\n", "<|end|>\n"
 TRAINED_ROLE = "assistant"
+# Positions are summed within this many turns first, so that a conversation of any length is no single task.
+TURNS_AT_ONCE = 1000
 
 
 def split_turns(turns: DataFrame) -> DataFrame:
@@ -31,12 +35,13 @@ def split_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_preferences(turns: DataFrame, start: str = TURN_START, end: str = TURN_END) -> DataFrame:
-    """Rendered turns: (pair_id, part, turn, role, rendered, trained_from, trained_to).
+    """Rendered turns: (pair_id, part, turn, role, rendered, trained_from, trained_to, starts_at).
 
     ``turns`` has pair_id, side (``chosen`` or ``rejected``), turn, role and text; further
     columns are ignored. ``part`` is ``prompt``, ``chosen`` or ``rejected``. Characters
     ``trained_from`` up to, not including, ``trained_to`` of ``rendered`` are trained on, which
-    includes the end mark; the bounds are equal where nothing is. Equal sides give only a
+    includes the end mark; the bounds are equal where nothing is. ``starts_at`` is the turn's position in the whole text of its
+    part, so adding it to the bounds gives the mask of a completion. Equal sides give only a
     prompt. A pair with one side has no shared turns. Null roles and texts count as empty,
     repeated rows are rendered each, and rows without a pair or turn are left out.
     """
@@ -48,9 +53,12 @@ def format_preferences(turns: DataFrame, start: str = TURN_START, end: str = TUR
     shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
     trained = ~shared & (role == TRAINED_ROLE)
     rendered = F.concat(header, F.coalesce("text", F.lit("")), F.lit(end))
-    return (known.join(split_turns(known), "pair_id")
+    turns = (known.join(split_turns(known), "pair_id")
             .filter(~shared | (F.col("side") == "chosen"))
             .select("pair_id", F.when(shared, "prompt").otherwise(F.col("side")).alias("part"), "turn",
                     role.alias("role"), rendered.alias("rendered"),
                     F.when(trained, F.length(header)).otherwise(0).alias("trained_from"),
-                    F.when(trained, F.length(rendered)).otherwise(0).alias("trained_to")))
+                    F.when(trained, F.length(rendered)).otherwise(0).alias("trained_to"),
+                    F.struct("pair_id", F.when(shared, "prompt").otherwise(F.col("side"))).alias("whole")))
+    return with_totals_before(turns, "whole", F.floor(F.col("turn") / TURNS_AT_ONCE), ["turn", "role", "rendered"],
+                              {"starts_at": F.length("rendered").cast("long")}).drop("whole")

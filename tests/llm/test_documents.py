@@ -254,6 +254,18 @@ def test_personal_data_positions(spark):
     assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows[:4]] == [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1)]
 
 
+def test_order_numbers_are_no_cards(spark):
+    # Made-up numbers, most with a valid check digit.
+    def number(i):
+        return next(card for card in (f"4111 1111 1{i:03d} 000{last}" for last in range(10))
+                    if personal_data.passes_luhn(personal_data.digits_of(card)))
+
+    texts = [f"paid by card {number(i)} today" for i in range(30)] + ["paid by card 3782 822463 10005 today"] * 3
+    texts += ["order number 4111 1111 1111 1112 was sent", "see 4111 1111 1111 1112 there", "serial 4111 1111 1111 1"]
+    rows = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.spans for r in rows] == ["card:13:32"] * 30 + ["card:13:30"] * 3 + [""] * 3
+
+
 def test_labelers_are_weighed_by_agreement():
     votes = np.array([[1, 1, 0], [0, 0, 1], [1, 1, 1], [0, 0, 0]], dtype=float)
     truth = personal_data.labeler_estimates(votes, np.ones_like(votes), np.array([40.0, 45, 42, 43]))

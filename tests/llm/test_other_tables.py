@@ -111,4 +111,17 @@ def test_preferences_split_where_sides_differ(spark):
     rows = preferences.format_preferences(table).orderBy("pair_id", "part", "turn").collect()
     assert [(r.pair_id, r.part, r.turn) for r in rows] == [
         (1, "chosen", 1), (1, "chosen", 2), (1, "prompt", 0), (1, "rejected", 1), (2, "prompt", 0), (3, "chosen", 0)]
+    assert [r.starts_at for r in rows] == [0, len(rows[0].rendered), 0, 0, 0, 0]
     assert [r.rendered[r.trained_from:r.trained_to] for r in rows] == ["good<|end|>\n", "", "", "bad<|end|>\n", "", ""]
+
+
+def test_positions_of_turns_give_the_mask_of_a_completion(spark):
+    # Made-up turns; one number is taken twice, and there are more than are summed at once.
+    turns = [(1, "chosen", i, ("user", "assistant")[i % 2], "é" * (i % 7)) for i in range(2500)] + [(1, "chosen", 6, "user", "again")]
+    table = spark.createDataFrame(turns, "pair_id long, side string, turn long, role string, text string")
+    rows = preferences.format_preferences(table).orderBy("starts_at").collect()
+    whole = "".join(r.rendered for r in rows)
+    assert [r.turn for r in rows] == sorted(turn[2] for turn in turns)
+    assert all(whole.startswith(r.rendered, r.starts_at) for r in rows)
+    masked = "".join(whole[r.starts_at + r.trained_from:r.starts_at + r.trained_to] for r in rows)
+    assert masked == "".join(f"{text}<|end|>\n" for _, _, _, role, text in turns if role == "assistant")
