@@ -10,7 +10,7 @@ of any length, and sorting by turn gives the text back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrends.llm.totals import with_totals_before
@@ -21,17 +21,24 @@ TRAINED_ROLE = "assistant"
 TURNS_AT_ONCE = 1000
 
 
-def split_turns(turns: DataFrame) -> DataFrame:
-    """(pair_id, split): the first turn number at which the sides of a pair differ, null if none.
+def turn_places(turns: DataFrame) -> DataFrame:
+    """(pair_id, turn, shared, prompt, chosen, rejected): whether the sides still agree at a turn, and where it starts.
 
-    Sides agree on a turn when they hold the same rows with it, in any order.
+    ``turns`` also has ``chars``, the length of each rendered turn. Sides agree on a turn when they
+    hold the same rows with it, in any order; after the first difference nothing is shared. The
+    last three columns are positions in the three parts. Only numbers are summed and moved here.
     """
     content = F.xxhash64(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))).cast("decimal(20,0)")
-    chosen = F.when(F.col("side") == "chosen", 1).otherwise(-1)
-    return (turns.groupBy("pair_id", "turn")
-            .agg(F.sum(chosen).alias("more"), F.sum(content * chosen).alias("difference"))
-            .groupBy("pair_id")
-            .agg(F.min(F.when((F.col("more") != 0) | (F.col("difference") != 0), F.col("turn"))).alias("split")))
+    sign = F.when(F.col("side") == "chosen", 1).otherwise(-1)
+    chars = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col("chars"))), F.lit(0))
+    sums = turns.groupBy("pair_id", "turn").agg(
+        ((F.sum(sign) != 0) | (F.sum(content * sign) != 0)).alias("differs"), chars("chosen").alias("left"), chars("rejected").alias("right"))
+    split = sums.groupBy("pair_id").agg(F.min(F.when(F.col("differs"), F.col("turn"))).alias("split"))
+    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
+    sizes = {"prompt": F.when(shared, F.col("left")).otherwise(0), "chosen": F.when(shared, 0).otherwise(F.col("left")),
+             "rejected": F.when(shared, 0).otherwise(F.col("right"))}
+    return (with_totals_before(sums.join(split, "pair_id"), "pair_id", F.floor(F.col("turn") / TURNS_AT_ONCE), ["turn"], sizes)
+            .select("pair_id", "turn", shared.alias("shared"), *sizes))
 
 
 def format_preferences(turns: DataFrame, start: str = TURN_START, end: str = TURN_END) -> DataFrame:
@@ -45,20 +52,21 @@ def format_preferences(turns: DataFrame, start: str = TURN_START, end: str = TUR
     prompt. A pair with one side has no shared turns. Null roles and texts count as empty,
     repeated rows are rendered each, and rows without a pair or turn are left out.
     """
-    known = turns.filter(F.col("pair_id").isNotNull() & F.col("turn").isNotNull()
-                         & F.col("side").isin("chosen", "rejected"))
     prefix, suffix = start.split("{role}")
     role = F.coalesce("role", F.lit(""))
     header = F.concat(F.lit(prefix), role, F.lit(suffix))
-    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    trained = ~shared & (role == TRAINED_ROLE)
     rendered = F.concat(header, F.coalesce("text", F.lit("")), F.lit(end))
-    turns = (known.join(split_turns(known), "pair_id")
-            .filter(~shared | (F.col("side") == "chosen"))
-            .select("pair_id", F.when(shared, "prompt").otherwise(F.col("side")).alias("part"), "turn",
-                    role.alias("role"), rendered.alias("rendered"),
+    known = turns.filter(F.col("pair_id").isNotNull() & F.col("turn").isNotNull() & F.col("side").isin("chosen", "rejected")).select(
+        "pair_id", "side", "turn", "role", "text", F.length(rendered).cast("long").alias("chars"))
+    part = F.when(F.col("shared"), "prompt").otherwise(F.col("side"))
+    trained = ~F.col("shared") & (role == TRAINED_ROLE)
+    # Rows with the same turn follow each other.
+    same_turn = Window.partitionBy("pair_id", "turn", "side").orderBy("role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.when(F.col("shared"), F.col("prompt")).when(F.col("side") == "chosen", F.col("chosen")).otherwise(F.col("rejected"))
+    return (known.join(turn_places(known), ["pair_id", "turn"])
+            .filter(~F.col("shared") | (F.col("side") == "chosen"))
+            .withColumn("within", F.coalesce(F.sum("chars").over(same_turn), F.lit(0)))
+            .select("pair_id", part.alias("part"), "turn", role.alias("role"), rendered.alias("rendered"),
                     F.when(trained, F.length(header)).otherwise(0).alias("trained_from"),
-                    F.when(trained, F.length(rendered)).otherwise(0).alias("trained_to"),
-                    F.struct("pair_id", F.when(shared, "prompt").otherwise(F.col("side"))).alias("whole")))
-    return with_totals_before(turns, "whole", F.floor(F.col("turn") / TURNS_AT_ONCE), ["turn", "role", "rendered"],
-                              {"starts_at": F.length("rendered").cast("long")}).drop("whole")
+                    F.when(trained, F.col("chars").cast("int")).otherwise(0).alias("trained_to"),
+                    (before + F.col("within")).alias("starts_at")))
