@@ -69,3 +69,18 @@ def test_sightings_may_come_before_or_after_the_alert(spark, scratch):
     assert arrive(seen=[(7, "05T10:00:00", 1.0), (7, "05T12:00:01", 2.0), (8, "04T11:59:59", 3.0)]) == {1: 1.0}
     assert arrive(seen=[(7, "05T11:00:00", 5.0), (7, "05T11:00:00", 4.0), (8, "04T12:00:00", 6.0)]) == {1: 4.0, 2: 6.0}
     assert arrive(alerts=[(3, 7, "05T10:30:00"), (4, 9, "05T10:30:00")]) == {1: 4.0, 2: 6.0, 3: 1.0}
+
+
+def test_a_busy_account_is_held_by_period(spark, scratch):
+    """One made-up account with 300 alerts, each a second after a sighting, of one day."""
+    folders = StreamFolders(spark, "alerts", f"{scratch}/job")
+    at = [time("05T12:00:00") + datetime.timedelta(seconds=20 * i) for i in range(300)]
+    lines = [(i, f'{{"id":{i},"created_at":"{(t + datetime.timedelta(seconds=1)).strftime("%Y-%m-%dT%H:%M:%SZ")}","lang":"en",'
+                 f'"text":"help","user":{{"id":7}}}}') for i, t in enumerate(at)]
+    spark.createDataFrame(lines, "line_id long, value string").write.parquet(f"{scratch}/lines")
+    spark.createDataFrame([(1, t, None, (7,), ([float(i), 1.0],), None) for i, t in enumerate(at)], STATUS).write.parquet(f"{scratch}/statuses")
+    query = alert_positions.start_positions(spark.readStream.schema("line_id long, value string").parquet(f"{scratch}/lines"),
+                                            spark.readStream.schema(STATUS).parquet(f"{scratch}/statuses"), ["help"], folders)
+    assert {row.line_id: row.lon for row in alert_positions.read_positions(spark, folders).collect()} == {i: float(i) for i in range(300)}
+    # Its day and the next one, which starts from its last sighting.
+    assert max(state["numRowsTotal"] for step in query.recentProgress for state in step["stateOperators"]) == 2
