@@ -1,14 +1,11 @@
-"""Approximate nearest neighbours from shifted space-filling curves.
+"""Nearest neighbours along a space-filling curve.
 
-Vectors are projected to a few dimensions, shifted, and sorted along a Hilbert curve, which
-keeps most close points close. This is done several times with other projections and shifts.
-Each ordering is cut into blocks by range, a query is compared with all vectors of its own
-and the nearest blocks, and the best of all orderings are merged.
-
-How many blocks a query needs depends on the vectors and on their number. It is measured: some
-queries are compared with all vectors, and the blocks reach as far as most of their true
-neighbours lie. Where the orderings would compare more than there is, which is so for small
-tables and for vectors without structure, every query is compared with all vectors instead.
+Vectors are projected to a few dimensions and sorted along a Hilbert curve, which keeps most
+close points close. The curve is cut into blocks by range. A query is first compared with its own
+block and the two beside it. The worst of the neighbours found there is a bound: other blocks are
+compared only if their centre and radius leave room for a nearer vector. So no neighbour is
+missed, whatever the size of the table. How many blocks that takes depends on the vectors: few if
+they lie in groups or near a surface, nearly all if they have no structure.
 
 Equal vectors are searched once, however many rows hold them.
 """
@@ -26,12 +23,8 @@ from geotrends.llm import tables
 from geotrends.llm.totals import with_totals_before
 
 NEIGHBOURS = 20
-ORDERINGS = 10
-BLOCK_ROWS = 4096
-# This share of the true neighbours of so many sampled queries must lie within reach.
-REACHED, SAMPLE_QUERIES = 0.95, 200
-# A comparison with all vectors takes at most so many vectors and queries into one task.
-LARGEST_BLOCK_ROWS = 32768
+# A curve is cut into about 64 blocks, within these limits.
+BLOCK_ROWS, LARGEST_BLOCK_ROWS = 4096, 32768
 # Scores held at once.
 SCORES = 1 << 22
 DIMENSIONS, BITS = 6, 8
@@ -81,41 +74,30 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), -1)
 
 
-def ordered(vectors: DataFrame, orderings: int) -> DataFrame:
-    """(ordering, class_id, asks, rank): each vector once for each ordering, with its place from 0."""
+def ordered(vectors: DataFrame) -> DataFrame:
+    """(class_id, rank): each vector's place along the curve, from 0."""
     sample = np.array([row[0] for row in vectors.orderBy(F.xxhash64("class_id")).limit(SAMPLE_ROWS)
                        .select("vector").collect()], dtype=np.float64)
-    random = np.random.default_rng(11)
     centre, width = sample.mean(axis=0), min(DIMENSIONS, sample.shape[1])
-    views = []
-    for _ in range(orderings):
-        axes = np.linalg.qr(random.normal(size=(sample.shape[1], width)))[0]
-        spread = 3 * ((sample - centre) @ axes).std(axis=0) + 1e-12
-        views.append((axes / spread, random.random(width)))
+    axes = np.linalg.qr(np.random.default_rng(11).normal(size=(sample.shape[1], width)))[0]
+    axes = axes / (3 * ((sample - centre) @ axes).std(axis=0) + 1e-12)
 
     def place(batches):
         for batch in batches:
-            points = matrix(batch.column("vector")) - centre
-            for number, (axes, shift) in enumerate(views):
-                inside = (np.clip(points @ axes, -1, 1) + 1) / 2
-                cells = np.minimum((inside + shift) / 2 * (1 << BITS), (1 << BITS) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(points), number), pa.int32()), pa.array(hilbert_keys(cells)),
-                     *[batch.column(name) for name in ("class_id", "asks", "vector")]],
-                    ["ordering", "key", "class_id", "asks", "vector"])
-
-    kinds = dict(vectors.dtypes)
-    keyed = vectors.select("class_id", "asks", "vector").mapInArrow(
-        place, f"ordering int, key long, class_id {kinds['class_id']}, asks boolean, vector {kinds['vector']}")
+            inside = (np.clip((matrix(batch.column("vector")) - centre) @ axes, -1, 1) + 1) / 2
+            cells = np.minimum(inside * (1 << BITS), (1 << BITS) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(hilbert_keys(cells)), batch.column("class_id")], ["key", "class_id"])
+
+    keyed = vectors.select("class_id", "vector").mapInArrow(place, f"key long, class_id {dict(vectors.dtypes)['class_id']}")
     part = F.shiftright("key", width * BITS - min(RANGE_BITS, width * BITS))
-    ranked = with_totals_before(keyed.drop("vector"), "ordering", part, ["key", "class_id"], {"rank": F.lit(1)})
-    return ranked.select("ordering", "class_id", "asks", "rank")
+    ranked = with_totals_before(keyed.withColumn("curve", F.lit(0)), "curve", part, ["key", "class_id"], {"rank": F.lit(1)})
+    return ranked.select("class_id", "rank")
 
 
-def best_in_blocks(placed: DataFrame, near: Column, parts: int, most: int) -> DataFrame:
+def best_in_blocks(placed: DataFrame, asking: DataFrame, parts: int, most: int) -> DataFrame:
     """(query, class_id, score): for each asking vector the best of each block it is compared with.
 
-    ``near`` are the blocks of a query. The queries of a block are dealt to ``parts`` tasks.
+    ``asking`` has a row for each query and block. The queries of a block are dealt to ``parts`` tasks.
     """
     def compare(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
@@ -132,24 +114,13 @@ def best_in_blocks(placed: DataFrame, near: Column, parts: int, most: int) -> Da
             scores[some] = np.take_along_axis(products, best[some], axis=1)
         return pa.table({"query": np.repeat(queries, count), "class_id": found[best.ravel()], "score": scores.ravel()})
 
-    columns = ["ordering", "block", "part", "class_id", "vector", "asks"]
+    columns = ["block", "part", "class_id", "vector", "asks"]
     every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     own_part = F.pmod(F.xxhash64("class_id"), F.lit(parts)).cast("int")
     rows = placed.withColumns({"asks": F.lit(False), "part": every_part}).select(columns).unionByName(
-        placed.filter("asks").withColumn("part", own_part).withColumn("block", F.explode(near)).select(columns))
+        asking.withColumns({"asks": F.lit(True), "part": own_part}).select(columns))
     kind = dict(placed.dtypes)["class_id"]
-    return (rows.groupBy("ordering", "block", "part")
-            .applyInArrow(compare, f"query {kind}, class_id {kind}, score double")
-            .groupBy("query", "class_id").agg(F.max("score").alias("score")))
-
-
-def best_of_all(vectors: DataFrame, total: int, asking: int, most: int) -> DataFrame:
-    """(query, class_id, score): at least the best of all ``total`` vectors for each of the ``asking`` ones."""
-    rows = min(max(BLOCK_ROWS, total // 64), LARGEST_BLOCK_ROWS)
-    blocks = math.ceil(total / rows)
-    placed = vectors.withColumns({"ordering": F.lit(0), "block": F.pmod(F.xxhash64("class_id", F.lit(1)), F.lit(blocks))})
-    near = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
-    return best_in_blocks(placed, near, math.ceil(asking / LARGEST_BLOCK_ROWS) or 1, most)
+    return rows.groupBy("block", "part").applyInArrow(compare, f"query {kind}, class_id {kind}, score double")
 
 
 def best_first(best: DataFrame, most: int) -> DataFrame:
@@ -157,37 +128,64 @@ def best_first(best: DataFrame, most: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
 
 
-def blocks_to_reach(vectors: DataFrame, ranked: DataFrame, total: int, most: int) -> int:
-    """Blocks to either side within which most true neighbours of sampled queries lie in some ordering."""
-    sample = [row[0] for row in vectors.filter("asks").orderBy(F.xxhash64("class_id", F.lit(2)))
-              .limit(SAMPLE_QUERIES).select("class_id").collect()]
-    sampled = vectors.withColumn("asks", F.col("class_id").isin(sample))
-    pairs = best_first(best_of_all(sampled, total, len(sample), most), most).filter("query <> class_id")
-    queries = ranked.filter(F.col("class_id").isin(sample)).select(
-        "ordering", F.col("class_id").alias("query"), F.col("rank").alias("query_rank"))
-    away = (pairs.select("query", "class_id").join(ranked.select("ordering", "class_id", "rank"), "class_id")
-            .join(queries, ["ordering", "query"]).groupBy("query", "class_id")
-            .agg(F.min(F.abs(F.col("rank") - F.col("query_rank"))).alias("away")))
-    furthest = away.agg(F.percentile("away", F.lit(REACHED))).first()[0]
-    return max(1, math.ceil((furthest or 0) / BLOCK_ROWS))
+def block_bounds(placed: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers, centres and radii of the blocks: one row for thousands of vectors."""
+    def bound(table: pa.Table) -> pa.Table:
+        vectors = matrix(table["vector"])
+        centre = vectors.mean(axis=0)
+        radius = np.sqrt(((vectors - centre) ** 2).sum(axis=1).max())
+        return pa.table({"block": table["block"][:1], "centre": pa.array([centre.tolist()]), "radius": [radius]})
+
+    found = placed.select("block", "vector").groupBy("block").applyInArrow(
+        bound, "block long, centre array<double>, radius double").collect()
+    return tuple(np.array([row[i] for row in found]) for i in range(3))
 
 
-def candidates(vectors: DataFrame, orderings: int, most: int) -> DataFrame:
-    """(query, class_id, score): vectors among which are most of the nearest of each asking one."""
+def further_blocks(queries: DataFrame, bounds: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
+    """(class_id, vector, block): the blocks not yet seen that may hold a better vector than ``worst``.
+
+    No inner product with a vector of a block exceeds that with its centre by more than the query's
+    length times the radius.
+    """
+    blocks, centres, radii = bounds
+    lengths = np.sqrt((centres ** 2).sum(axis=1)) + radii
+
+    def choose(batches):
+        for batch in batches:
+            vectors = matrix(batch.column("vector"))
+            size = np.sqrt((vectors ** 2).sum(axis=1))[:, None]
+            # A little more, for rounding.
+            most = vectors @ centres.T + size * (radii + 1e-9 * lengths)
+            worst = batch.column("worst").to_numpy(zero_copy_only=False)[:, None]
+            own = batch.column("block").to_numpy(zero_copy_only=False)[:, None]
+            query, block = np.nonzero(~(most < worst) & (np.abs(blocks - own) > 1))
+            for first in range(0, len(query), BLOCK_ROWS):
+                some = slice(first, first + BLOCK_ROWS)
+                chosen = batch.select(["class_id", "vector"]).take(pa.array(query[some]))
+                yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(blocks[block[some]])], ["class_id", "vector", "block"])
+
+    kinds = dict(queries.dtypes)
+    return queries.select("class_id", "vector", "block", "worst").mapInArrow(
+        choose, f"class_id {kinds['class_id']}, vector {kinds['vector']}, block long")
+
+
+def candidates(vectors: DataFrame, most: int) -> DataFrame:
+    """(query, class_id, score): vectors among which are the nearest ``most`` of each asking one."""
     total, asking = vectors.agg(F.count("*"), F.count_if("asks")).first()
-    if total > 3 * BLOCK_ROWS * orderings:
-        ranked = tables.stored(ordered(vectors, orderings), "vector-orderings")
-        reach = blocks_to_reach(vectors, ranked, total, most)
-        compared = (2 * reach + 1) * BLOCK_ROWS
-        if compared * orderings < total:
-            placed = (ranked.withColumn("block", F.floor(F.col("rank") / BLOCK_ROWS))
-                      .join(vectors.select("class_id", "vector"), "class_id"))
-            near = F.sequence(F.col("block") - reach, F.col("block") + reach)
-            return best_in_blocks(placed, near, math.ceil(asking * compared / total / LARGEST_BLOCK_ROWS) or 1, most)
-    return best_of_all(vectors, total, asking, most)
-
-
-def nearest(rows: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, orderings: int = ORDERINGS) -> DataFrame:
+    rows = min(max(BLOCK_ROWS, total // 64), LARGEST_BLOCK_ROWS)
+    parts = math.ceil(asking / LARGEST_BLOCK_ROWS) or 1
+    placed = tables.stored(ordered(vectors).withColumn("block", F.floor(F.col("rank") / rows)).drop("rank")
+                           .join(vectors.select("class_id", "vector", "asks"), "class_id"), "vector-blocks")
+    queries = placed.filter("asks")
+    beside = queries.withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
+    close = tables.stored(best_first(best_in_blocks(placed, beside, parts, most), most), "vectors-beside")
+    worst = close.filter(F.col("place") == most).select(F.col("query").alias("class_id"), F.col("score").alias("worst"))
+    bounded = queries.join(worst, "class_id", "left").fillna(float("-inf"), ["worst"])
+    further = best_in_blocks(placed, further_blocks(bounded, block_bounds(placed)), parts, most)
+    return close.drop("place").unionByName(further)
+
+
+def nearest(rows: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest rows found for each query row, by inner product.
 
     ``rows`` has ``vec_id`` and ``embedding``; further columns are ignored. Null, zero and
@@ -205,7 +203,7 @@ def nearest(rows: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, ord
     classes = tables.stored(classes.join(asking, "vector", "left").fillna(False, ["asks"]), "vector-classes")
     if length is None:
         return clean.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    answers = (best_first(candidates(classes, orderings, neighbours + 1), neighbours + 1)
+    answers = (best_first(candidates(classes, neighbours + 1), neighbours + 1)
                .join(classes.select("class_id", "members"), "class_id")
                .groupBy("query").agg(F.sort_array(F.flatten(F.collect_list(F.transform(
                    "members", lambda m: F.struct((-F.col("score")).alias("far"), m.alias("vec_id")))))).alias("found"))

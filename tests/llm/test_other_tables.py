@@ -57,6 +57,25 @@ def test_neighbours_are_found_in_tables_of_many_blocks(spark, monkeypatch, inner
     assert len(rows) == 3000 and len(true & {(r.query_id, r.vec_id) for r in rows}) >= 0.9 * len(true)
 
 
+@pytest.mark.parametrize("count", [300, 1200])
+def test_only_blocks_that_may_hold_a_neighbour_are_compared(spark, monkeypatch, count):
+    """Small and large tables are searched alike: along the curve, and to the same neighbours as by comparing all."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
+    compared, inner = [], neighbours.further_blocks
+    monkeypatch.setattr(neighbours, "further_blocks", lambda *given: compared.append(inner(*given)) or compared[-1])
+    random = np.random.default_rng(3)
+    # Groups of 30 vectors in far-apart directions.
+    vectors = np.repeat(random.normal(size=(count // 30, 24)), 30, axis=0) + random.normal(size=(count, 24)) / 50
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): r.vec_id for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -2)
+    near = np.argsort(-scores, axis=1)[:, :20]
+    assert found == {(query, rank + 1): near[query, rank] for query in range(0, count, 20) for rank in range(20)}
+    assert compared[0].count() < count // 20 * (count // 16) / 2
+
+
 def test_neighbours_of_nothing(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(empty, F.col("vec_id") % 20 == 0).collect() == []
