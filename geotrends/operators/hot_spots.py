@@ -93,17 +93,23 @@ def near_cells(cells: DataFrame) -> DataFrame:
     return around.join(home, names).where(close).select("cell", "other")
 
 
-def labels_in_reach(seekers: DataFrame, points: DataFrame, store: Store, enough: int | None = None, few: int = FEW) -> DataFrame:
+def labels_in_reach(seekers: DataFrame, near: DataFrame, points: DataFrame, store: Store, enough: int | None = None,
+                    few: int = FEW) -> DataFrame:
     """(seeker, label): the labels of the points that neighbour a seeker's positions.
 
-    ``seekers`` has seeker, a position ``at`` and the cell ``other`` to look in; ``points`` has
-    ``at`` and ``label``. With ``enough``, a seeker may get only some of its labels, but at least
+    ``seekers`` has seeker, a position ``at`` and its ``cell``, ``near`` the cells to look in from each
+    cell, and ``points`` has ``at`` and ``label``. With ``enough``, a seeker may get only some of its labels, but at least
     that many if it has them.
     """
-    found, open_ = [], seekers.withColumnRenamed("other", "inside")
+    found, open_ = [], seekers
     for level in range(DEPTH + 1):
         at, low, high = F.col("at"), F.col("low"), F.col("high")
-        tried = store(open_.join(blocks(points, level), "inside").where(in_reach(at, low, high))
+        inner = blocks(points, level)
+        if level == 0:
+            # Corners come to the pairs of cells, so that a seeker meets only what is in its reach.
+            inner = near.join(inner.withColumnRenamed("inside", "other"), "other").withColumnRenamed("cell", "inside")
+            open_ = open_.withColumnRenamed("cell", "inside")
+        tried = store(open_.join(inner, "inside").where(in_reach(at, low, high))
                       .select("seeker", "at", "block", "points", "labels", in_reach(at, low, high, wholly=True).alias("wholly")))
         sure, unsure = tried.where("wholly").select("seeker", F.explode("labels").alias("label")), tried.where("not wholly")
         single = points.select(F.col("at").alias("point"), "label", block(F.col("at"), level).alias("block"))
@@ -128,12 +134,31 @@ def with_density(points: DataFrame, near: DataFrame, store: Store, few: int = FE
     full = (points.select("cell", "user_id").distinct().groupBy("cell").count()
             .select("cell", (F.col("count") >= AUTHORS).alias("full")))
     marked = store(points.join(full, "cell"))
-    seekers = marked.where("not full").select(F.col("at").alias("seeker"), "at", "cell").distinct().join(near, "cell").drop("cell")
-    dense = (labels_in_reach(seekers, by_author, store, AUTHORS, few).groupBy("seeker").count()
+    seekers = marked.where("not full").select(F.col("at").alias("seeker"), "at", "cell").distinct()
+    dense = (labels_in_reach(seekers, near, by_author, store, AUTHORS, few).groupBy("seeker").count()
              .where(F.col("count") >= AUTHORS).select(F.col("seeker").alias("at"), F.lit(True).alias("reached")))
     return store(marked.join(dense, "at", "left").withColumn("dense", F.col("full") | F.col("reached").isNotNull()).drop("full", "reached"))
 
 
+def linked_cells(dense: DataFrame, near: DataFrame, store: Store, few: int = FEW) -> DataFrame:
+    """(node, component): cells whose dense points are linked, each with the least one of its hot spot.
+
+    One point of each cell already links most cells of a crowd. Only pairs of cells that are still
+    apart after that are compared with all their points.
+    """
+    one = dense.groupBy("cell").agg(F.min("at").alias("at"))
+    pairs = store(near.where("cell < other").join(one, "cell")
+                  .join(one.select(F.col("cell").alias("other"), F.col("at").alias("point")), "other"))
+    plain = pairs.where(in_reach(F.col("at"), F.col("point"), F.col("point"))).select(F.col("cell").alias("a"), F.col("other").alias("b"))
+    groups = least_connected(plain, store)
+    apart = store(pairs.select("cell", "other")
+                  .join(groups.toDF("cell", "group"), "cell", "left").join(groups.toDF("other", "other_group"), "other", "left")
+                  .where(F.coalesce("group", "cell") != F.coalesce("other_group", "other")).select("cell", "other"))
+    seekers = dense.join(apart.select("cell").distinct(), "cell").select(F.col("cell").alias("seeker"), "at", "cell").distinct()
+    links = labels_in_reach(seekers, apart, dense.withColumn("label", F.col("cell")), store, few=few).toDF("a", "b")
+    return least_connected(links.unionByName(groups.toDF("a", "b")), store)
+
+
 def hot_spots(posts: DataFrame, store: Store, few: int = FEW) -> DataFrame:
     """(started_at, ended_at, lon, lat, statuses, authors) of every hot spot.
 
@@ -147,13 +172,9 @@ def hot_spots(posts: DataFrame, store: Store, few: int = FEW) -> DataFrame:
     points = with_density(points, near, store, few)
     dense = points.where("dense")
     targets = dense.withColumn("label", F.col("cell"))
-
-    between = dense.select(F.col("cell").alias("seeker"), "at", "cell").distinct().join(near.where("cell < other"), "cell").drop("cell")
-    links = labels_in_reach(between, targets, store, few=few).toDF("a", "b")
-    groups = least_connected(links, store).withColumnRenamed("node", "cell")
-
-    beside = points.where("not dense").select(F.col("at").alias("seeker"), "at", "cell").distinct().join(near, "cell").drop("cell")
-    touched = labels_in_reach(beside, targets, store, few=few).toDF("at", "cell")
+    groups = linked_cells(dense, near, store, few).withColumnRenamed("node", "cell")
+    beside = points.where("not dense").select(F.col("at").alias("seeker"), "at", "cell").distinct()
+    touched = labels_in_reach(beside, near, targets, store, few=few).toDF("at", "cell")
     spot = F.coalesce("component", "cell").alias("spot")
     edge = points.join(touched.join(groups, "cell", "left").select("at", spot).distinct(), "at")
     members = dense.join(groups, "cell", "left").withColumn("spot", spot)

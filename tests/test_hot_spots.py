@@ -70,3 +70,18 @@ def test_limits_of_time_and_authors(spark):
     found = hot_spots.hot_spots(spark.createDataFrame(posts, POSTS), networks._store(spark, "hot_spots"))
     assert rows(found) == [(at(3), at(3), -90.0, 40.0, 3, 3)]
     assert hot_spots.hot_spots(spark.createDataFrame([], POSTS), networks._store(spark, "hot_spots")).collect() == []
+
+
+def test_a_crowd_is_linked_without_comparing_all_its_posts(spark):
+    """A made-up crowd over several cells: what is stored on the way follows the number of posts."""
+    pick, stored, keep = random.Random(5), [], networks._store(spark, "hot_spots")
+    posts = [(i, i % 40, START + dt.timedelta(seconds=pick.randrange(6 * 3600)), -90 + pick.uniform(0, 0.4), 40 + pick.uniform(0, 0.4))
+             for i in range(2000)]
+
+    def store(table):
+        stored.append(keep(table))
+        return stored[-1]
+
+    found = hot_spots.hot_spots(spark.createDataFrame(posts, POSTS), store)
+    assert rows(found) == plain_hot_spots(posts)
+    assert sum(table.count() for table in stored) < 5 * len(posts)
